@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import commerce as c
+from marquee.plans import quality as q
 from marquee.plans import ratings as r
+from marquee.plans import reports as rep
+from marquee.sources import raw_text as raw
 from marquee.sources.tables import Tables
 
 
@@ -262,3 +265,92 @@ def frequent_category_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 def purchases_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return c.purchases_table_profile(t.purchases, t.buyers)
+
+
+# ---------------------------------------------------------------- load checks and cleaned ratings
+
+def rating_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.rating_duplicates(Tables(spark, base_dir).ratings)
+
+
+def distinct_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.distinct_ratings(Tables(spark, base_dir).ratings)
+
+
+def orphan_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return q.orphan_ratings(t.ratings, t.movies, t.users)
+
+
+def unrated_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return q.unrated_movies(t.movies, t.ratings)
+
+
+def invalid_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.invalid_ratings(Tables(spark, base_dir).ratings)
+
+
+def latest_rating_per_pair(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.latest_rating_per_pair(Tables(spark, base_dir).ratings)
+
+
+def user_rating_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.user_rating_sessions(Tables(spark, base_dir).ratings)
+
+
+def shared_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.shared_titles(Tables(spark, base_dir).movies)
+
+
+def rating_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.rating_table_profile(Tables(spark, base_dir).ratings)
+
+
+def rating_fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return q.rating_fact_table(t.ratings, t.users, t.occupations, t.movies)
+
+
+# ---------------------------------------------------------------- raw text of a ratings drop
+
+def load_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return raw.load_rating_lines(Tables(spark, base_dir).raw_lines)
+
+
+def load_movie_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return raw.load_movie_lines(Tables(spark, base_dir).raw_lines)
+
+
+def load_user_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return raw.load_user_lines(Tables(spark, base_dir).raw_lines)
+
+
+def load_occupation_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return raw.load_occupation_lines(Tables(spark, base_dir).raw_lines)
+
+
+def raw_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return raw.raw_line_rejects(Tables(spark, base_dir).raw_lines)
+
+
+# ---------------------------------------------------------------- text reports
+
+def movie_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return rep.movie_rating_report(r.movie_rating_stats(t.ratings, t.movies))
+
+
+def age_group_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return rep.age_group_report(r.movie_rating_by_age_group(t.ratings, t.users, t.movies))
+
+
+def review_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    reviews = Tables(spark, base_dir).reviews
+    return rep.review_summary_report(c.review_score_average(reviews), c.review_score_histogram(reviews))
+
+
+def entity_totals_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return rep.entity_totals_report(c.entity_totals(t.purchases, t.buyers, t.order_lines))
