@@ -138,6 +138,19 @@ def load_occupation_lines(raw: DataFrame) -> DataFrame:
     return _load(raw, "occupations")
 
 
+def rejected_lines(raw: DataFrame, kind: str) -> DataFrame:
+    """Lines of one kind of file (``ratings``, ``movies``, ``users``,
+    ``occupations``) that its rule rejects, with the original text."""
+    names, build, required = _KINDS[kind]
+    df = raw.filter(_ends_with_any(names)).withColumn("_f", _fields())
+    return df.filter(~_is_valid(build(F.col("_f")), required)).select("path", "line_no", "line")
+
+
+def rating_line_rejects(raw: DataFrame) -> DataFrame:
+    """Lines of the rating files that their rule rejects."""
+    return rejected_lines(raw, "ratings")
+
+
 def _line_is_valid() -> Column:
     """Whether a raw line passes the rule of its file; false for unknown files."""
     f = F.col("_f")
