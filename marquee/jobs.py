@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.plans import approx as a
 from marquee.plans import commerce as c
+from marquee.plans import models as m
 from marquee.plans import quality as q
 from marquee.plans import ratings as r
 from marquee.plans import reports as rep
 from marquee.sources import raw_text as raw
+from marquee.sources.storage import new_run_dir
 from marquee.sources.tables import Tables
 
 
@@ -354,3 +357,43 @@ def review_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def entity_totals_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return rep.entity_totals_report(c.entity_totals(t.purchases, t.buyers, t.order_lines))
+
+
+# ---------------------------------------------------------------- approximate answers
+
+def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
+    return a.approx_distinct_raters_per_movie(Tables(spark, base_dir).ratings)
+
+
+def approx_movie_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return a.approx_movie_rating_quantiles(Tables(spark, base_dir).ratings)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return a.approx_distinct_customers_by_month(t.purchases, t.buyers)
+
+
+def approx_top_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return a.approx_top_movies(Tables(spark, base_dir).ratings)
+
+
+# ---------------------------------------------------------------- models
+
+def rating_prediction_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the bias model on ratings before 2024, save it, and score 2024's ratings
+    with the saved copy."""
+    train, test = m.train_test_split(Tables(spark, base_dir).ratings)
+    path = new_run_dir(spark, "rating-model")
+    m.BiasModel.fit(train).save(path)
+    return m.score_later_year(m.BiasModel.load(spark, path), test)
+
+
+def movie_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the bias model on every user's current ratings, save it, and list each
+    user's ten best unrated movies."""
+    t = Tables(spark, base_dir)
+    latest = q.latest_rating_per_pair(t.ratings)
+    path = new_run_dir(spark, "recommendation-model")
+    m.BiasModel.fit(latest).save(path)
+    return m.recommend_unrated(m.BiasModel.load(spark, path), latest, t.movies)
