@@ -15,6 +15,7 @@ from marquee.plans import models as m
 from marquee.plans import quality as q
 from marquee.plans import ratings as r
 from marquee.plans import reports as rep
+from marquee.plans import similarity as sim
 from marquee.sources import raw_text as raw
 from marquee.sources.storage import new_run_dir
 from marquee.sources.tables import Tables
@@ -397,3 +398,7 @@ def movie_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_run_dir(spark, "recommendation-model")
     m.BiasModel.fit(latest).save(path)
     return m.recommend_unrated(m.BiasModel.load(spark, path), latest, t.movies)
+
+
+def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sim.similar_movies(Tables(spark, base_dir).ratings)

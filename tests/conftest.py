@@ -9,8 +9,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers start from the JVM's environment: let them import the package too.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, os.environ.get("PYTHONPATH")) if p)
     checkpoints = tempfile.mkdtemp(prefix="marquee-test-")
     session = (SparkSession.builder.master("local[*]")
                .appName("marquee-tests")
