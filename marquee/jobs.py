@@ -17,7 +17,7 @@ from marquee.plans import ratings as r
 from marquee.plans import reports as rep
 from marquee.plans import similarity as sim
 from marquee.sources import raw_text as raw
-from marquee.sources.storage import new_run_dir
+from marquee.sources.storage import materialize, new_run_dir
 from marquee.sources.tables import Tables
 
 
@@ -384,20 +384,22 @@ def approx_top_movies(spark: SparkSession, base_dir: str) -> DataFrame:
 def rating_prediction_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the bias model on ratings before 2024, save it, and score 2024's ratings
     with the saved copy."""
-    train, test = m.train_test_split(Tables(spark, base_dir).ratings)
-    path = new_run_dir(spark, "rating-model")
-    m.BiasModel.fit(train).save(path)
-    return m.score_later_year(m.BiasModel.load(spark, path), test)
+    run = new_run_dir(spark, "rating-model")
+    ratings = Tables(spark, base_dir).ratings
+    latest = materialize(q.latest_rating_per_pair(ratings), f"{run}/latest")
+    train, test = m.train_test_split(ratings, latest)
+    m.BiasModel.fit(train).save(f"{run}/model")
+    return m.score_later_year(m.BiasModel.load(spark, f"{run}/model"), test)
 
 
 def movie_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the bias model on every user's current ratings, save it, and list each
     user's ten best unrated movies."""
     t = Tables(spark, base_dir)
-    latest = q.latest_rating_per_pair(t.ratings)
-    path = new_run_dir(spark, "recommendation-model")
-    m.BiasModel.fit(latest).save(path)
-    return m.recommend_unrated(m.BiasModel.load(spark, path), latest, t.movies)
+    run = new_run_dir(spark, "recommendation-model")
+    latest = materialize(q.latest_rating_per_pair(t.ratings), f"{run}/latest")
+    m.BiasModel.fit(latest).save(f"{run}/model")
+    return m.recommend_unrated(m.BiasModel.load(spark, f"{run}/model"), latest, t.movies)
 
 
 def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,10 +45,17 @@ def approx_distinct_customers_by_month(purchases: DataFrame, buyers: DataFrame)
     ts = "order_purchase_timestamp"
     pairs = (purchases.filter(F.col(ts).isNotNull()).select("order_id", "customer_trx_id", ts)
              .join(buyers.select("customer_trx_id", "subscriber_id"), "customer_trx_id"))
-    return (pairs.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month")).agg(
-        F.approx_count_distinct("subscriber_id", DISTINCT_RSD).cast("double").alias("approx_customers"),
-        F.count_distinct("order_id").alias("orders"))
-        .orderBy("year", "month"))
+    months = pairs.select(F.year(ts).alias("year"), F.month(ts).alias("month"), "subscriber_id", "order_id")
+    # Two aggregations joined on the month, rather than one that mixes a sketch with an
+    # exact distinct: Spark would expand the rows and keep a sketch per (month, order).
+    customers = months.groupBy("year", "month").agg(
+        F.approx_count_distinct("subscriber_id", DISTINCT_RSD).cast("double").alias("approx_customers"))
+    orders = (months.filter(F.col("order_id").isNotNull()).select("year", "month", "order_id").distinct()
+              .groupBy("year", "month").agg(F.count(F.lit(1)).alias("orders")))
+    return (customers.join(orders, ["year", "month"], "left")
+            .select("year", "month", "approx_customers",
+                    F.coalesce("orders", F.lit(0)).cast("long").alias("orders"))
+            .orderBy("year", "month"))
 
 
 def approx_top_movies(ratings: DataFrame, k: int = 20,
