@@ -1,4 +1,24 @@
-"""Gap-based sessions over an ordered event column."""
+"""Gap-based sessions over an ordered event column, split so a hot key is not one task.
+
+A session is a maximal run of a key's events in which each follows the
+previous one by at most ``gap``. A window over all of a key's events would put
+a key holding a large share of the rows into one task, so the work is split:
+
+1. each key's timeline is cut into chunks of ``chunk`` time units, and sessions
+   are found inside each (key, chunk) with a window, in parallel across chunks;
+2. each chunk is summarised in one row: its first and last event, whether it
+   holds a single local session, and the start of its last local session;
+3. over the summaries of a key (one per non-empty chunk, far fewer than its
+   events), a chunk is *linked* to the previous non-empty chunk when its first
+   event follows that chunk's last event by at most ``gap``; the true start of
+   every chunk's last session is the last start that is not carried over, found
+   with a running ``last(..., ignorenulls)``;
+4. an event keeps its local session start unless it is in the first local
+   session of a linked chunk, which inherits the previous chunk's last session
+   start.
+
+The result equals one sorted pass over each key's whole timeline.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +26,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(df: DataFrame, key: str, ts: str, gap: int, name: str = "session_start") -> DataFrame:
-    """Label each row with the start of its session.
-
-    Per ``key``, rows ordered by ``ts`` form a session while each follows the
-    previous one by at most ``gap``; a larger step starts a new session. The
-    session start is the running maximum of the timestamps that open a session,
-    which needs no second window over a session number.
-    """
-    w = Window.partitionBy(key).orderBy(ts)
+def _local_sessions(df: DataFrame, key: str, ts: str, gap: int) -> DataFrame:
+    """Session start of each row within its (key, _chunk) slice."""
+    w = Window.partitionBy(key, "_chunk").orderBy(ts)
     prev = F.lag(ts).over(w)
     opens = F.when(prev.isNull() | ((F.col(ts) - prev) > gap), F.col(ts))
-    running = Window.partitionBy(key).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
     return (df.withColumn("_opens", opens)
-            .withColumn(name, F.max("_opens").over(running))
+            .withColumn("_local", F.max("_opens").over(running))
             .drop("_opens"))
+
+
+def sessionize(df: DataFrame, key: str, ts: str, gap: int, name: str = "session_start",
+               chunk: int = 3600) -> DataFrame:
+    """Label each row with the start (smallest ``ts``) of its session.
+
+    ``ts`` must be an integer time; ``chunk`` is the width of the slices a key's
+    timeline is cut into (any positive width gives the same result).
+    """
+    local = _local_sessions(df.withColumn("_chunk", F.floor(F.col(ts) / chunk)), key, ts, gap)
+    summary = local.groupBy(key, "_chunk").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+        F.max("_local").alias("_last_local"))
+    w = Window.partitionBy(key).orderBy("_chunk")
+    linked = (F.col("_first") - F.lag("_last").over(w)) <= gap
+    single = F.col("_last_local") == F.col("_first")
+    # Start of the chunk's last session when it does not come from an earlier chunk.
+    own_start = F.when(~(single & F.coalesce(linked, F.lit(False))), F.col("_last_local"))
+    carried = (summary.withColumn("_linked", F.coalesce(linked, F.lit(False)))
+               .withColumn("_own", own_start)
+               .withColumn("_last_final", F.last("_own", ignorenulls=True).over(
+                   w.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("_first_final", F.when(F.col("_linked"), F.lag("_last_final").over(w))
+                           .otherwise(F.col("_first")))
+               .select(key, "_chunk", "_first", "_first_final"))
+    labelled = local.join(carried, [key, "_chunk"])
+    start = F.when(F.col("_local") == F.col("_first"), F.col("_first_final")).otherwise(F.col("_local"))
+    return labelled.withColumn(name, start).drop("_chunk", "_local", "_first", "_first_final")

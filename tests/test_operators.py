@@ -69,3 +69,37 @@ def test_combine_rows_keeps_types_without_join(spark):
     out = combine_rows(a, b)
     assert [tuple(r) for r in out.collect()] == [(3, dt.datetime(2024, 1, 2, 3, 4, 5))]
     assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _brute_sessions(rows, gap):
+    out = {}
+    by_key = {}
+    for k, t in rows:
+        by_key.setdefault(k, []).append(t)
+    for k, ts in by_key.items():
+        ts.sort()
+        start = None
+        prev = None
+        for t in ts:
+            if prev is None or t - prev > gap:
+                start = t
+            out.setdefault((k, t), set()).add(start)
+            prev = t
+    return out
+
+
+def test_chunked_sessions_match_one_sorted_pass(spark):
+    import random
+    rng = random.Random(7)
+    # Made-up event times: one key with most rows, bursts that cross chunk edges,
+    # exact repeats and negative times.
+    rows = [(0, rng.randint(-50, 400)) for _ in range(300)]
+    rows += [(k, rng.randint(0, 120)) for k in range(1, 6) for _ in range(rng.randint(1, 15))]
+    rows += [(0, 17), (0, 17)]
+    df = spark.createDataFrame(rows, "u long, t long")
+    want = _brute_sessions(rows, 5)
+    for chunk in (1, 7, 50, 10_000):
+        got = sessionize(df, "u", "t", 5, "s", chunk=chunk).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            assert want[(r.u, r.t)] == {r.s}, (chunk, r)
