@@ -38,7 +38,7 @@ def _local_sessions(df: DataFrame, key: str, ts: str, gap: int) -> DataFrame:
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap: int, name: str = "session_start",
-               chunk: int = 3600) -> DataFrame:
+               chunk: int = 30 * 86400) -> DataFrame:
     """Label each row with the start (smallest ``ts``) of its session.
 
     ``ts`` must be an integer time; ``chunk`` is the width of the slices a key's
