@@ -404,3 +404,19 @@ def movie_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return sim.similar_movies(Tables(spark, base_dir).ratings)
+
+
+# ---------------------------------------------------------------- further analyses
+
+def seller_review_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return c.seller_review_scores(t.reviews, t.order_lines)
+
+
+def user_genre_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return r.user_genre_affinity(t.ratings, t.movies)
+
+
+def rating_drop_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return raw.rating_drop_reconciliation(Tables(spark, base_dir).raw_lines)

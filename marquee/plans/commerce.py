@@ -413,6 +413,19 @@ def review_score_by_category(reviews: DataFrame, order_lines: DataFrame, product
         .orderBy(F.col("product_category_name").asc_nulls_first()))
 
 
+def seller_review_scores(reviews: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Valid review scores per seller: each valid review counts once per item row the
+    seller has in the reviewed order; ``reviews`` is that count, ``avg_score`` the mean."""
+    per_order = clean_reviews(reviews).groupBy("order_id").agg(
+        F.sum("score").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    lines = order_lines.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("_l"))
+    paired = join_dimension(per_order, lines, "order_id")
+    return (paired.groupBy("seller_id").agg(
+        F.sum(F.col("_n") * F.col("_l")).cast("long").alias("reviews"),
+        (F.sum(F.col("_s") * F.col("_l")) / F.sum(F.col("_n") * F.col("_l"))).alias("avg_score"))
+        .orderBy(F.col("seller_id").asc_nulls_first()))
+
+
 # ---------------------------------------------------------------- baskets
 
 def order_baskets(order_lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -270,3 +270,9 @@ SELECT count(*)::BIGINT AS total_rows,
          AS unmatched_customer_rows
 FROM purchases
 """
+
+SELLER_REVIEW_SCORES = f"""
+SELECT l.seller_id, count(*)::BIGINT AS reviews, avg(r.score) AS avg_score
+FROM ({CLEAN_REVIEWS}) r JOIN order_lines l ON l.order_id = r.order_id
+GROUP BY 1
+"""

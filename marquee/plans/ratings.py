@@ -219,6 +219,20 @@ def genre_rating_by_age_group(ratings: DataFrame, users: DataFrame, movies: Data
     return pivot_mean_from_sums(fanned, "genre", cells).select("genre", *AGE_COLUMNS).orderBy("genre")
 
 
+def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per rater and genre token: contributions, their mean rating, the rater's mean
+    over all of their ratings rows, and the difference (positive: likes the genre
+    more than usual). Genre contributions follow the genre statistics."""
+    per_user_movie = sum_count_by(ratings, ["user_id", "movie_id"])
+    fanned = join_dimension(per_user_movie, _genre_tokens(movies), "movie_id")
+    by_genre = mean_from_sums(fanned, ["user_id", "genre"])
+    overall = mean_count_by(ratings, "user_id", mean_name="user_avg", count_name="_n").drop("_n")
+    return (join_dimension(by_genre, overall, "user_id")
+            .select("user_id", "genre", "total_ratings", "avg_rating", "user_avg",
+                    (F.col("avg_rating") - F.col("user_avg")).alias("affinity"))
+            .orderBy("user_id", "genre"))
+
+
 # ---------------------------------------------------------------- per occupation
 
 def _per_user(ratings: DataFrame, keys=("user_id",)) -> DataFrame:

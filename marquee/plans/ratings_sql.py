@@ -191,3 +191,11 @@ SELECT user_id, gender, age, occupation_id, zip_code, listings FROM (
 USER_AGE_GROUPS = f"""
 SELECT user_id, gender, age, occupation_id, {_AGE_GROUP} AS age_group FROM users
 """
+
+USER_GENRE_AFFINITY = f"""
+WITH g AS (
+  SELECT r.user_id, g.genre, count(*)::BIGINT AS total_ratings, avg(r.rating) AS avg_rating
+  FROM ratings r JOIN {_TOKENS} g USING (movie_id) GROUP BY 1, 2),
+u AS (SELECT user_id, avg(rating) AS user_avg FROM ratings GROUP BY 1)
+SELECT g.*, u.user_avg, g.avg_rating - u.user_avg AS affinity FROM g JOIN u USING (user_id)
+"""

@@ -169,6 +169,24 @@ def raw_line_rejects(raw: DataFrame) -> DataFrame:
             .select("path", "line_no", "line"))
 
 
+def rating_drop_reconciliation(raw: DataFrame) -> DataFrame:
+    """Per rating file of a drop, in one pass: its lines, the rows parsed from them,
+    the rejected lines, and the parsed rows that repeat another row of the file
+    (same user, movie, rating and time). Law: parsed + rejected = lines."""
+    names, build, required = _KINDS["ratings"]
+    df = raw.filter(_ends_with_any(names)).withColumn("_f", _fields())
+    cols = build(F.col("_f"))
+    parsed = df.select("path", *[cols[c].alias(c) for c in required]).withColumn(
+        "_ok", _is_valid({c: F.col(c) for c in required}, required))
+    per_tuple = parsed.groupBy("path", "_ok", *required).agg(F.count(F.lit(1)).alias("_n"))
+    return (per_tuple.groupBy("path").agg(
+        F.sum("_n").cast("long").alias("lines"),
+        F.sum(F.when(F.col("_ok"), F.col("_n")).otherwise(0)).cast("long").alias("parsed_rows"),
+        F.sum(F.when(~F.col("_ok"), F.col("_n")).otherwise(0)).cast("long").alias("rejected_lines"),
+        F.sum(F.when(F.col("_ok"), F.col("_n") - 1).otherwise(0)).cast("long").alias("repeated_rows"))
+        .orderBy("path"))
+
+
 def write_parsed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a parsed table (or a quarantine of rejected lines) as Parquet."""
     df.write.mode(mode).parquet(path)

@@ -70,3 +70,13 @@ UNION ALL SELECT path, line_no, line FROM raw_lines
              OR ends_with(path, '/movies.txt') OR ends_with(path, '/users.txt')
              OR ends_with(path, '/occupation.txt'))
 """
+
+RATING_DROP_RECONCILIATION = f"""
+WITH p AS (SELECT *, ({_RATINGS_OK}) AS ok FROM ({_RATINGS}))
+SELECT path, count(*)::BIGINT AS lines, count(*) FILTER (WHERE ok)::BIGINT AS parsed_rows,
+       count(*) FILTER (WHERE NOT ok)::BIGINT AS rejected_lines,
+       (count(*) FILTER (WHERE ok) - (SELECT count(*) FROM (
+          SELECT DISTINCT user_id, movie_id, rating, rated_at FROM p p2 WHERE p2.ok AND p2.path = p.path)))::BIGINT
+         AS repeated_rows
+FROM p GROUP BY path
+"""

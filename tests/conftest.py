@@ -16,7 +16,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 def spark():
     # Python workers start from the JVM's environment: let them import the package too.
     os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, os.environ.get("PYTHONPATH")) if p)
-    checkpoints = tempfile.mkdtemp(prefix="marquee-test-")
     session = (SparkSession.builder.master("local[*]")
                .appName("marquee-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -27,7 +26,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(checkpoints)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-test-"))
     yield session
     session.stop()
 
