@@ -15,7 +15,7 @@ parsed; it goes to the quarantine with its original text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # File names of a drop, by the kind of table they hold.
@@ -31,15 +31,27 @@ DECIMAL = r"^[ \t]*(-?[0-9]+(?:\.[0-9]+)?)[ \t]*\z"
 LINE_COLUMNS = ["path", "line_no"]
 
 
-def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Raw lines of text files as (path, line), one row per physical line.
+def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw lines of text files as (path, line_no, line), one row per physical line.
 
-    Files are split across tasks by Spark's text source. Line numbers are not
-    recoverable from split files, so tables of raw lines that must keep them
-    carry ``line_no`` from the producer.
+    Lines are split on ``\\n`` only, so a carriage return before it stays in the
+    line, as the parsers expect (the reader itself drops a byte-order mark at
+    the very start of a file). Files are split across tasks by the text
+    source; a line's number is its position inside its split (rows of a split
+    are contiguous and in order within a task) plus the line counts of the
+    earlier splits of the same file, summed over one row per split.
     """
-    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"),
-                                         F.col("value").alias("line"))
+    lines = (spark.read.option("lineSep", "\n").text(paths)
+             .select(F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.col("value").alias("line"))
+             .withColumn("_rid", F.monotonically_increasing_id()))
+    before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+              .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .select("path", "_block", "_first", "_offset"))
+    return lines.join(splits, ["path", "_block"]).select(
+        "path", (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("long").alias("line_no"), "line")
 
 
 def clean_line(line: str | Column = "line") -> Column:

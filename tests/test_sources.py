@@ -29,3 +29,33 @@ def test_inferred_catalog(spark):
         (1, "review_id", "string"), (2, "n", "int"), (3, "review_score", "string")]
     summary = delimited.load_commerce_csv(spark, {"reviews": path}).collect()
     assert summary[0].rows == 3 and summary[0].columns == 3
+
+
+def test_text_lines_are_numbered_across_splits(spark):
+    from marquee.sources import raw_text
+
+    folder = tempfile.mkdtemp(prefix="drop-")
+    # A made-up ratings file: a byte-order mark with a header, carriage returns,
+    # a blank line and enough lines to be read in several splits.
+    body = ["﻿userId,movieId,rating,timestamp"]
+    body += [f"{i},{i % 7},{(i % 10) / 2 + 0.5},{1600000000 + i}" + ("\r" if i % 97 == 0 else "")
+             for i in range(1, 30001)]
+    body[500] = ""
+    with open(os.path.join(folder, "ratings_1.txt"), "w", newline="") as f:
+        f.write("\n".join(body) + "\n")
+    with open(os.path.join(folder, "users.txt"), "w", newline="") as f:
+        f.write("1,M,18,1\n2,F,19,2\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        raw = raw_text.read_text_lines(spark, folder)
+        got = {(os.path.basename(r.path), r.line_no): r.line for r in raw.collect()}
+        parsed = raw_text.load_rating_lines(raw).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {("ratings_1.txt", i): line for i, line in enumerate(body, start=1)}
+    # The text reader drops a byte-order mark at the start of a file.
+    want[("ratings_1.txt", 1)] = body[0].lstrip("﻿")
+    want.update({("users.txt", 1): "1,M,18,1", ("users.txt", 2): "2,F,19,2"})
+    assert got == want
+    assert parsed == 30000 - 1
