@@ -96,12 +96,6 @@ def distinct_count(df: DataFrame, col: str, name: str) -> DataFrame:
     return df.select(col).distinct().agg(F.count(F.lit(1)).alias(name))
 
 
-def distinct_count_with_null(col: str) -> Column:
-    """Aggregate form of :func:`distinct_count` for use inside a wider ``agg``."""
-    c = F.col(col)
-    return (F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))).cast("long")
-
-
 def dense_histogram(df: DataFrame, col: str, lo: int, hi: int, value_name: str,
                     count_name: str) -> DataFrame:
     """Frequency of every integer in [lo, hi], zeros included, as hi-lo+1 rows.
