@@ -16,6 +16,7 @@ parsed; it goes to the quarantine with its original text.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 # File names of a drop, by the kind of table they hold.
@@ -199,6 +200,20 @@ def rating_drop_reconciliation(raw: DataFrame) -> DataFrame:
         .orderBy("path"))
 
 
+def read_positional_csv(spark: SparkSession, paths: str | list[str], schema: StructType,
+                        sep: str = ",", quote: str = '"') -> DataFrame:
+    """Headerless delimited files read by position with CSV quoting, as an opt-in
+    alternative to the plain comma split: a quoted title keeps its comma.
+
+    Lines that do not fit ``schema`` are kept with null fields (and their text in
+    ``_corrupt_record``) rather than failing the job; extra fields are ignored.
+    """
+    with_corrupt = StructType(list(schema.fields)).add("_corrupt_record", "string")
+    return (spark.read.schema(with_corrupt).option("sep", sep).option("quote", quote)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+            .csv(paths))
+
+
 def write_parsed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a parsed table (or a quarantine of rejected lines) as Parquet."""
     df.write.mode(mode).parquet(path)

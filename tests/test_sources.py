@@ -59,3 +59,20 @@ def test_text_lines_are_numbered_across_splits(spark):
     want.update({("users.txt", 1): "1,M,18,1", ("users.txt", 2): "2,F,19,2"})
     assert got == want
     assert parsed == 30000 - 1
+
+
+def test_quoted_movie_titles_keep_their_commas_when_asked(spark):
+    from marquee.sources import raw_text
+    from marquee.sources.tables import MOVIES
+
+    folder = tempfile.mkdtemp(prefix="movies-")
+    # Made-up movie lines: a quoted title with a comma, a plain one and a short line.
+    with open(os.path.join(folder, "movies.txt"), "w") as f:
+        f.write('7,"Night, The (1999)",Drama\n8,Day (2000),Comedy|Drama\n9\n')
+    got = sorted(tuple(r) for r in raw_text.read_positional_csv(
+        spark, folder, MOVIES).select("movie_id", "title", "genres").collect())
+    assert got == [(7, "Night, The (1999)", "Drama"), (8, "Day (2000)", "Comedy|Drama"), (9, None, None)]
+    plain = spark.createDataFrame([("d/movies.txt", 1, '7,"Night, The (1999)",Drama')],
+                                  "path string, line_no long, line string")
+    row = raw_text.load_movie_lines(plain).first()
+    assert (row.title, row.genres) == ('"Night', ' The (1999)"')
