@@ -62,12 +62,20 @@ def invalid_ratings(ratings: DataFrame) -> DataFrame:
 
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """Each user's current rating of each movie: the latest one (greatest rating on a
-    tie of times), with how many rows the pair has."""
-    return (ratings.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_at", "rating")).alias("_latest"),
-        F.count(F.lit(1)).alias("times_rated"))
-        .select("user_id", "movie_id", F.col("_latest.rating").alias("rating"),
-                F.col("_latest.rated_at").alias("rated_at"), "times_rated"))
+    tie of times), with how many rows the pair has.
+
+    Two hash aggregations instead of a maximum over a (time, rating) struct, which
+    Spark can only plan as a sort: first the greatest rating per (pair, time), then
+    per pair the rating at the greatest time, which is now unique. Partitioning by
+    the pair once serves both steps, so the ratings are shuffled once.
+    """
+    per_time = (ratings.repartition("user_id", "movie_id")
+                .groupBy("user_id", "movie_id", "rated_at")
+                .agg(F.max("rating").alias("rating"), F.count(F.lit(1)).alias("_n")))
+    return per_time.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", "rated_at").alias("rating"),
+        F.max("rated_at").alias("rated_at"),
+        F.sum("_n").cast("long").alias("times_rated"))
 
 
 def user_rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
