@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import exact_sum, line_revenue, money, valid_score
-from marquee.operators.aggregate import count_by, dense_histogram, global_mean
+from marquee.operators.aggregate import count_by, dense_histogram, distinct_count, global_mean, sum_by
 from marquee.operators.combine import combine_rows
 from marquee.operators.cooccurrence import pair_counts
 from marquee.operators.filters import drop_invalid, filter_year
@@ -65,11 +65,9 @@ def _ts_parts(df: DataFrame) -> DataFrame:
 def entity_totals(purchases: DataFrame, buyers: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Distinct orders, customers (subscribers) and sellers, each counted in its own
     table, with null counted as one value of its own."""
-    def distinct_rows(df: DataFrame, col: str, name: str) -> DataFrame:
-        return df.select(col).distinct().agg(F.count(F.lit(1)).alias(name))
-    return combine_rows(distinct_rows(purchases, "order_id", "total_orders"),
-                        distinct_rows(buyers, "subscriber_id", "total_customers"),
-                        distinct_rows(order_lines, "seller_id", "total_sellers"))
+    return combine_rows(distinct_count(purchases, "order_id", "total_orders"),
+                        distinct_count(buyers, "subscriber_id", "total_customers"),
+                        distinct_count(order_lines, "seller_id", "total_sellers"))
 
 
 def orders_by_country(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -184,8 +182,8 @@ def category_revenue(order_lines: DataFrame, purchases: DataFrame, products: Dat
     paired = join_chain(order_lines.select("order_id", "product_id", "price", "freight_value"),
                         [(orders, "order_id"),
                          (products.select("product_id", "product_category_name"), "product_id")])
-    return (paired.groupBy("product_category_name")
-            .agg(exact_sum(line_revenue()).alias("total_revenue"))
+    return (sum_by(paired, "product_category_name", line_revenue(), "total_revenue")
+            .withColumn("total_revenue", F.col("total_revenue").cast("double"))
             .orderBy(F.col("total_revenue").desc_nulls_last(),
                      F.col("product_category_name").asc_nulls_first()))
 

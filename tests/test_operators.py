@@ -103,3 +103,13 @@ def test_chunked_sessions_match_one_sorted_pass(spark):
         assert len(got) == len(rows)
         for r in got:
             assert want[(r.u, r.t)] == {r.s}, (chunk, r)
+
+
+def test_union_shards_keeps_lines_present_in_both(spark):
+    from marquee.operators.sets import union_shards
+
+    # Made-up shards: the same line in both, and columns in another order.
+    a = spark.createDataFrame([(1, 10, 4.0), (2, 11, 3.0)], "user_id long, movie_id long, rating double")
+    b = spark.createDataFrame([(4.0, 10, 1)], "rating double, movie_id long, user_id long")
+    got = sorted(tuple(r) for r in union_shards(a, b).collect())
+    assert got == [(1, 10, 4.0), (1, 10, 4.0), (2, 11, 3.0)]
