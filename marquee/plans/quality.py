@@ -66,11 +66,11 @@ def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
 
     Two hash aggregations instead of a maximum over a (time, rating) struct, which
     Spark can only plan as a sort: first the greatest rating per (pair, time), then
-    per pair the rating at the greatest time, which is now unique. Partitioning by
-    the pair once serves both steps, so the ratings are shuffled once.
+    per pair the rating at the greatest time, which is now unique. Both combine on
+    the map side, so a line repeated many times, or a pair rated over and over,
+    never reaches one task as raw rows.
     """
-    per_time = (ratings.repartition("user_id", "movie_id")
-                .groupBy("user_id", "movie_id", "rated_at")
+    per_time = (ratings.groupBy("user_id", "movie_id", "rated_at")
                 .agg(F.max("rating").alias("rating"), F.count(F.lit(1)).alias("_n")))
     return per_time.groupBy("user_id", "movie_id").agg(
         F.max_by("rating", "rated_at").alias("rating"),
