@@ -79,11 +79,17 @@ def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
 
 
 def user_rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
-    """Each user's rating sessions: maximal runs with steps of at most ``gap`` seconds."""
-    labelled = sessionize(ratings.select("user_id", "movie_id", "rated_at"), "user_id", "rated_at", gap)
+    """Each user's rating sessions: maximal runs with steps of at most ``gap`` seconds.
+
+    Copies of a line are folded first, into one row per (user, movie, time) with
+    its count (combined on the map side), so a line repeated many times never
+    reaches one task as raw rows; sessions depend only on the times.
+    """
+    folded = ratings.groupBy("user_id", "movie_id", "rated_at").agg(F.count(F.lit(1)).alias("_n"))
+    labelled = sessionize(folded, "user_id", "rated_at", gap)
     return (labelled.groupBy("user_id", "session_start").agg(
         F.max("rated_at").alias("session_end"),
-        F.count(F.lit(1)).alias("ratings"),
+        F.sum("_n").cast("long").alias("ratings"),
         F.count_distinct("movie_id").alias("distinct_movies"))
         .orderBy("user_id", "session_start"))
 
