@@ -39,8 +39,13 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "overwrite") -> None:
-    """Write ``df`` as a header-first delimited export, timestamps to the microsecond."""
+    """Write ``df`` as a header-first delimited export, timestamps to the microsecond.
+
+    Values are written as they are: the writer's default trimming of leading and
+    trailing blanks is turned off, so a padded category survives a round trip.
+    """
     (df.write.mode(mode).option("header", "true").option("sep", sep)
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", TIMESTAMP_FORMAT).option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .csv(path))
 
@@ -68,3 +73,11 @@ def load_commerce_csv(spark: SparkSession, paths: dict[str, str], sep: str = ";"
             F.lit(len(df.columns)).alias("columns"),
             F.lit(df.schema.simpleString()).alias("schema")))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def read_exports(spark: SparkSession, paths: dict[str, str], sep: str = ";",
+                 schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
+    """The exports as DataFrames, by table name: declared types where ``schemas``
+    names the table (no inference pass), inferred types otherwise."""
+    return {name: read_delimited(spark, path, sep, (schemas or {}).get(name))
+            for name, path in paths.items()}

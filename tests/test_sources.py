@@ -76,3 +76,26 @@ def test_quoted_movie_titles_keep_their_commas_when_asked(spark):
                                   "path string, line_no long, line string")
     row = raw_text.load_movie_lines(plain).first()
     assert (row.title, row.genres) == ('"Night', ' The (1999)"')
+
+
+def test_analyses_agree_over_exports_and_parquet(spark, data_root):
+    from marquee.plans import commerce
+    from marquee.sources.tables import SCHEMAS, Tables
+
+    base = os.path.join(data_root, "odd")
+    t = Tables(spark, base)
+    folder = tempfile.mkdtemp(prefix="exports-")
+    names = ["buyers", "purchases", "order_lines", "products", "reviews"]
+    paths = {n: os.path.join(folder, f"{n}.csv") for n in names}
+    for n in names:
+        delimited.write_delimited(getattr(t, n), paths[n])
+    e = delimited.read_exports(spark, paths, schemas=SCHEMAS)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(commerce.entity_totals(e["purchases"], e["buyers"], e["order_lines"])) == \
+        rows(commerce.entity_totals(t.purchases, t.buyers, t.order_lines))
+    assert rows(commerce.category_revenue(e["order_lines"], e["purchases"], e["products"])) == \
+        rows(commerce.category_revenue(t.order_lines, t.purchases, t.products))
+    assert rows(commerce.review_score_histogram(e["reviews"])) == rows(commerce.review_score_histogram(t.reviews))
