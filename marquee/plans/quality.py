@@ -140,7 +140,7 @@ def rating_fact_table(ratings: DataFrame, users: DataFrame, occupations: DataFra
                     "occupation_id", "occupation", "title", "genres"))
 
 
-def write_rating_fact_table(facts: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_rating_fact_table(facts: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the fact table as Parquet partitioned by year, so readers of a year
     prune every other year's files."""
     facts.write.mode(mode).partitionBy("year").parquet(path)

@@ -91,6 +91,6 @@ def entity_totals_report(totals: DataFrame) -> DataFrame:
     return totals.select(F.inline(lines)).orderBy("position")
 
 
-def write_text_report(report: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_text_report(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the lines as text, in position order across the part files."""
     report.orderBy("position").select("line").write.mode(mode).text(path)

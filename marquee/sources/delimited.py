@@ -38,7 +38,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";",
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "errorifexists") -> None:
     """Write ``df`` as a header-first delimited export, timestamps to the microsecond.
 
     Values are written as they are: the writer's default trimming of leading and

@@ -214,6 +214,6 @@ def read_positional_csv(spark: SparkSession, paths: str | list[str], schema: Str
             .csv(paths))
 
 
-def write_parsed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parsed(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a parsed table (or a quarantine of rejected lines) as Parquet."""
     df.write.mode(mode).parquet(path)

@@ -33,5 +33,5 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     once, and the lineage is cut at a durable table that survives the loss of
     executors.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
