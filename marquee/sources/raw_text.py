@@ -56,9 +56,12 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def clean_line(line: str | Column = "line") -> Column:
+    """The line without one leading byte-order mark and one trailing carriage return
+    (prefix and suffix tests, cheaper than regular expressions on long lines)."""
     c = F.col(line) if isinstance(line, str) else line
-    no_mark = F.regexp_replace(c, "^\ufeff", "")
-    return F.regexp_replace(no_mark, "\r\\z", "")
+    no_mark = F.when(c.startswith("\ufeff"), c.substr(F.lit(2), F.length(c))).otherwise(c)
+    return (F.when(no_mark.endswith("\r"), no_mark.substr(F.lit(1), F.length(no_mark) - 1))
+            .otherwise(no_mark))
 
 
 def _fields(line: str = "line") -> Column:
@@ -68,8 +71,10 @@ def _fields(line: str = "line") -> Column:
 def _number(fields: Column, i: int, pattern: str, type_name: str) -> Column:
     """Field ``i`` (0-based) parsed as ``type_name`` when it matches ``pattern``
     and fits the type; null otherwise (also when the field is missing)."""
-    f = F.get(fields, i)
-    return F.when(f.rlike(pattern), F.regexp_extract(f, pattern, 1).try_cast(type_name))
+    # regexp_extract gives '' when the whole field does not match (a match always
+    # holds digits), so one pass of the pattern both checks and extracts.
+    digits = F.regexp_extract(F.get(fields, i), pattern, 1)
+    return F.when(digits != "", digits.try_cast(type_name))
 
 
 def _ends_with_any(names: tuple[str, ...]) -> Column:
