@@ -32,29 +32,40 @@ DECIMAL = r"^[ \t]*(-?[0-9]+(?:\.[0-9]+)?)[ \t]*\z"
 LINE_COLUMNS = ["path", "line_no"]
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw lines of text files as (path, line_no, line), one row per physical line.
+def text_lines(reader_df: DataFrame) -> DataFrame:
+    """(path, _block, line) from a DataFrame read by Spark's text source."""
+    return reader_df.select(F.col("_metadata.file_path").alias("path"),
+                            F.col("_metadata.file_block_start").alias("_block"),
+                            F.col("value").alias("line"))
 
-    Lines are split on ``\\n`` only, so a carriage return before it stays in the
-    line, as the parsers expect (the reader itself drops a byte-order mark at
-    the very start of a file). Files are split across tasks by the text
-    source; a line's number is its position inside its split (rows of a split
-    are contiguous and in order within a task) plus the line counts of the
-    earlier splits of the same file, summed over one row per split.
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(path, line_no, line) from the (path, _block, line) rows of whole files.
+
+    A line's number is its position inside its split (the rows of a split are
+    contiguous and in order within a task) plus the line counts of the earlier
+    splits of the same file, summed over one row per split.
     """
-    lines = (spark.read.option("lineSep", "\n").text(paths)
-             .select(F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.col("value").alias("line"))
-             .withColumn("_rid", F.monotonically_increasing_id()))
+    with_id = lines.withColumn("_rid", F.monotonically_increasing_id())
     before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (lines.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    splits = (with_id.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
               .select("path", "_block", "_first", "_offset"))
-    return lines.join(splits, ["path", "_block"]).select(
+    return with_id.join(splits, ["path", "_block"]).select(
         "path", (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("long").alias("line_no"), "line")
 
 
+def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw lines of text files as (path, line_no, line), one row per physical line.
+
+    Lines are split on ``\\n`` only, so a carriage return before it stays in the
+    line, as the parsers expect (the reader itself drops a byte-order mark at
+    the very start of a file). Files are split across tasks by the text source
+    and numbered by :func:`number_lines`.
+    """
+    return number_lines(text_lines(spark.read.option("lineSep", "\n").text(paths)))
+
+
 def clean_line(line: str | Column = "line") -> Column:
     """The line without one leading byte-order mark and one trailing carriage return
     (prefix and suffix tests, cheaper than regular expressions on long lines)."""
