@@ -99,3 +99,14 @@ def test_analyses_agree_over_exports_and_parquet(spark, data_root):
     assert rows(commerce.category_revenue(e["order_lines"], e["purchases"], e["products"])) == \
         rows(commerce.category_revenue(t.order_lines, t.purchases, t.products))
     assert rows(commerce.review_score_histogram(e["reviews"])) == rows(commerce.review_score_histogram(t.reviews))
+
+
+def test_command_line_runs_a_job_and_writes_it(spark, data_root):
+    from marquee.__main__ import job_names, main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "stats")
+    assert "movie_rating_stats" in job_names()
+    assert main(["movie_rating_stats", os.path.join(data_root, "sf0.001"), out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["movie_id", "title", "avg_rating", "total_ratings"]
+    assert written.count() > 0
