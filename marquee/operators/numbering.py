@@ -21,7 +21,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, 3 ... following ``order`` (which must be a total order)."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        setting = spark.conf.get("spark.sql.shuffle.partitions")
+        partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+    n = partitions
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_rid", F.monotonically_increasing_id())
