@@ -420,3 +420,12 @@ def user_genre_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_drop_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw.rating_drop_reconciliation(Tables(spark, base_dir).raw_lines)
+
+
+def movie_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return r.movie_rating_trend(Tables(spark, base_dir).ratings)
+
+
+def category_revenue_share_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return c.category_revenue_share_by_country(t.order_lines, t.purchases, t.buyers, t.products)

@@ -316,6 +316,29 @@ def top_categories_per_country(order_lines: DataFrame, purchases: DataFrame, buy
             .orderBy(F.col("customer_country").asc_nulls_first(), "rank"))
 
 
+def category_revenue_share_by_country(order_lines: DataFrame, purchases: DataFrame, buyers: DataFrame,
+                                      products: DataFrame) -> DataFrame:
+    """Per (customer country, purchase year, category): exact revenue and its share of
+    the country's revenue that year (null when that total is null or 0). The share
+    is a window over the aggregated rows of one country-year, so it is bounded by
+    the number of categories."""
+    per_order_cat = _category_revenue_per_order(order_lines, products)
+    pairs = _ts_parts(_orders_with_buyers(
+        purchases.filter(F.col(TS).isNotNull()).select("order_id", "customer_trx_id", TS),
+        buyers.select("customer_trx_id", "customer_country")))
+    paired = join_dimension(per_order_cat, pairs, "order_id")
+    revenue = paired.groupBy("customer_country", "year", "product_category_name").agg(
+        F.sum("revenue_sum").alias("_r"))
+    total = F.sum("_r").over(Window.partitionBy("customer_country", "year"))
+    return (revenue.withColumn("_t", total)
+            .select("customer_country", "year", "product_category_name",
+                    F.col("_r").cast("double").alias("revenue"),
+                    F.when(F.col("_t") != 0, F.col("_r").cast("double") / F.col("_t").cast("double"))
+                    .alias("share"))
+            .orderBy(F.col("customer_country").asc_nulls_first(), "year",
+                     F.col("product_category_name").asc_nulls_first()))
+
+
 # ---------------------------------------------------------------- customers
 
 def subscriber_spend(buyers: DataFrame, purchases: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -276,3 +276,17 @@ SELECT l.seller_id, count(*)::BIGINT AS reviews, avg(r.score) AS avg_score
 FROM ({CLEAN_REVIEWS}) r JOIN order_lines l ON l.order_id = r.order_id
 GROUP BY 1
 """
+
+CATEGORY_REVENUE_SHARE_BY_COUNTRY = f"""
+WITH r AS (
+  SELECT b.customer_country, CAST(year(p.order_purchase_timestamp) AS INTEGER) AS year,
+         d.product_category_name, sum({_REV}) AS r
+  FROM order_lines l JOIN purchases p ON l.order_id = p.order_id
+  JOIN buyers b ON p.customer_trx_id = b.customer_trx_id
+  JOIN products d ON l.product_id = d.product_id
+  WHERE p.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2, 3)
+SELECT customer_country, year, product_category_name, CAST(r AS DOUBLE) AS revenue,
+       CASE WHEN sum(r) OVER (PARTITION BY customer_country, year) <> 0
+            THEN CAST(r AS DOUBLE) / CAST(sum(r) OVER (PARTITION BY customer_country, year) AS DOUBLE) END AS share
+FROM r
+"""

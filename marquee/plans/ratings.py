@@ -17,7 +17,7 @@ sums are exact in double precision.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import AGE_LABELS, age_group, epoch_month, epoch_year, genre_tokens
@@ -159,6 +159,19 @@ def movie_rank_by_year(ratings: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("year", "rank", "movie_id", "total_ratings").orderBy("year", "rank")
 
 
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per movie and UTC year: ratings, mean, and the change of the mean from the
+    previous year in which the movie was rated. The window runs over one row per
+    (movie, year), so a movie holding many ratings is still a handful of rows."""
+    yearly = mean_count_by(ratings.withColumn("year", epoch_year("rated_at")), ["movie_id", "year"])
+    w = Window.partitionBy("movie_id").orderBy("year")
+    return (yearly.withColumn("prev_year", F.lag("year").over(w))
+            .withColumn("prev_avg_rating", F.lag("avg_rating").over(w))
+            .withColumn("change", F.col("avg_rating") - F.col("prev_avg_rating"))
+            .select("movie_id", "year", "total_ratings", "avg_rating", "prev_year", "prev_avg_rating", "change")
+            .orderBy("movie_id", "year"))
+
+
 # ---------------------------------------------------------------- per genre
 
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -199,3 +199,13 @@ WITH g AS (
 u AS (SELECT user_id, avg(rating) AS user_avg FROM ratings GROUP BY 1)
 SELECT g.*, u.user_avg, g.avg_rating - u.user_avg AS affinity FROM g JOIN u USING (user_id)
 """
+
+MOVIE_RATING_TREND = f"""
+WITH y AS (SELECT movie_id, {_YEAR} AS year, count(*)::BIGINT AS total_ratings, avg(rating) AS avg_rating
+           FROM ratings GROUP BY 1, 2)
+SELECT movie_id, year, total_ratings, avg_rating,
+       lag(year) OVER (PARTITION BY movie_id ORDER BY year) AS prev_year,
+       lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY year) AS prev_avg_rating,
+       avg_rating - lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY year) AS change
+FROM y
+"""
