@@ -429,3 +429,8 @@ def movie_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_revenue_share_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return c.category_revenue_share_by_country(t.order_lines, t.purchases, t.buyers, t.products)
+
+
+def seller_delivery_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return c.seller_delivery_mix(t.order_lines, t.purchases)

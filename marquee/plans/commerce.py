@@ -339,6 +339,24 @@ def category_revenue_share_by_country(order_lines: DataFrame, purchases: DataFra
                      F.col("product_category_name").asc_nulls_first()))
 
 
+def seller_delivery_mix(order_lines: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per (seller, purchase year, order status): the seller's distinct orders in that
+    status and their share of the seller's distinct orders that year, to flag sellers
+    with many failed orders. Seller and status are exact text, null a group of its own."""
+    pairs = join_dimension(
+        order_lines.select("order_id", "seller_id").distinct(),
+        purchases.filter(F.col(TS).isNotNull()).select("order_id", F.year(TS).alias("year"), "order_status"),
+        "order_id")
+    by_status = pairs.groupBy("seller_id", "year", "order_status").agg(
+        F.count_distinct("order_id").alias("orders")).alias("s")
+    per_year = pairs.groupBy("seller_id", "year").agg(F.count_distinct("order_id").alias("all_orders")).alias("y")
+    same = F.col("s.seller_id").eqNullSafe(F.col("y.seller_id")) & (F.col("s.year") == F.col("y.year"))
+    return (by_status.join(per_year, same)
+            .select("s.seller_id", "s.year", "s.order_status", "s.orders",
+                    (F.col("s.orders") / F.col("y.all_orders")).alias("share"))
+            .orderBy(F.col("seller_id").asc_nulls_first(), "year", F.col("order_status").asc_nulls_first()))
+
+
 # ---------------------------------------------------------------- customers
 
 def subscriber_spend(buyers: DataFrame, purchases: DataFrame, order_lines: DataFrame) -> DataFrame:

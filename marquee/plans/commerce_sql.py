@@ -290,3 +290,15 @@ SELECT customer_country, year, product_category_name, CAST(r AS DOUBLE) AS reven
             THEN CAST(r AS DOUBLE) / CAST(sum(r) OVER (PARTITION BY customer_country, year) AS DOUBLE) END AS share
 FROM r
 """
+
+SELLER_DELIVERY_MIX = """
+WITH p AS (
+  SELECT DISTINCT l.order_id, l.seller_id, CAST(year(p.order_purchase_timestamp) AS INTEGER) AS year,
+         p.order_status
+  FROM (SELECT DISTINCT order_id, seller_id FROM order_lines) l JOIN purchases p ON l.order_id = p.order_id
+  WHERE p.order_purchase_timestamp IS NOT NULL),
+s AS (SELECT seller_id, year, order_status, count(DISTINCT order_id)::BIGINT AS orders FROM p GROUP BY 1, 2, 3),
+y AS (SELECT seller_id, year, count(DISTINCT order_id) AS all_orders FROM p GROUP BY 1, 2)
+SELECT s.seller_id, s.year, s.order_status, s.orders, s.orders / y.all_orders AS share
+FROM s JOIN y ON s.seller_id IS NOT DISTINCT FROM y.seller_id AND s.year = y.year
+"""
