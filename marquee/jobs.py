@@ -434,3 +434,8 @@ def category_revenue_share_by_country(spark: SparkSession, base_dir: str) -> Dat
 def seller_delivery_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return c.seller_delivery_mix(t.order_lines, t.purchases)
+
+
+def review_response_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return c.review_response_by_status(t.reviews, t.purchases)

@@ -465,6 +465,19 @@ def seller_review_scores(reviews: DataFrame, order_lines: DataFrame) -> DataFram
         .orderBy(F.col("seller_id").asc_nulls_first()))
 
 
+def review_response_by_status(reviews: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per order status: valid reviews of orders in that status and their mean score,
+    each review paired with every purchases row of its order (nulls never match;
+    status is exact text, null its own group). Reviews are summed per order first."""
+    per_order = clean_reviews(reviews).groupBy("order_id").agg(
+        F.sum("score").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    paired = join_dimension(per_order, purchases.select("order_id", "order_status"), "order_id")
+    return (paired.groupBy("order_status").agg(
+        F.sum("_n").cast("long").alias("reviews"),
+        (F.sum("_s") / F.sum("_n")).alias("avg_score"))
+        .orderBy(F.col("order_status").asc_nulls_first()))
+
+
 # ---------------------------------------------------------------- baskets
 
 def order_baskets(order_lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -302,3 +302,9 @@ y AS (SELECT seller_id, year, count(DISTINCT order_id) AS all_orders FROM p GROU
 SELECT s.seller_id, s.year, s.order_status, s.orders, s.orders / y.all_orders AS share
 FROM s JOIN y ON s.seller_id IS NOT DISTINCT FROM y.seller_id AND s.year = y.year
 """
+
+REVIEW_RESPONSE_BY_STATUS = f"""
+SELECT p.order_status, count(*)::BIGINT AS reviews, avg(r.score) AS avg_score
+FROM ({CLEAN_REVIEWS}) r JOIN purchases p ON p.order_id = r.order_id
+GROUP BY 1
+"""
