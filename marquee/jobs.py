@@ -439,3 +439,8 @@ def seller_delivery_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_response_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return c.review_response_by_status(t.reviews, t.purchases)
+
+
+def category_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return c.category_seasonality(t.order_lines, t.purchases, t.products)

@@ -357,6 +357,23 @@ def seller_delivery_mix(order_lines: DataFrame, purchases: DataFrame) -> DataFra
             .orderBy(F.col("seller_id").asc_nulls_first(), "year", F.col("order_status").asc_nulls_first()))
 
 
+def category_seasonality(order_lines: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category and calendar month (1-12, all years together): exact
+    revenue and its share of the category's revenue, to plan stock. Pairs and line
+    revenue as in the category revenue; null timestamps drop out; the share is null
+    when the category's total is null or 0."""
+    per_order_cat = _category_revenue_per_order(order_lines, products)
+    months = purchases.filter(F.col(TS).isNotNull()).select("order_id", F.month(TS).alias("month"))
+    revenue = (join_dimension(per_order_cat, months, "order_id")
+               .groupBy("product_category_name", "month").agg(F.sum("revenue_sum").alias("_r")))
+    total = F.sum("_r").over(Window.partitionBy("product_category_name"))
+    return (revenue.withColumn("_t", total)
+            .select("product_category_name", "month", F.col("_r").cast("double").alias("revenue"),
+                    F.when(F.col("_t") != 0, F.col("_r").cast("double") / F.col("_t").cast("double"))
+                    .alias("share"))
+            .orderBy(F.col("product_category_name").asc_nulls_first(), "month"))
+
+
 # ---------------------------------------------------------------- customers
 
 def subscriber_spend(buyers: DataFrame, purchases: DataFrame, order_lines: DataFrame) -> DataFrame:

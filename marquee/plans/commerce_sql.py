@@ -308,3 +308,16 @@ SELECT p.order_status, count(*)::BIGINT AS reviews, avg(r.score) AS avg_score
 FROM ({CLEAN_REVIEWS}) r JOIN purchases p ON p.order_id = r.order_id
 GROUP BY 1
 """
+
+CATEGORY_SEASONALITY = f"""
+WITH r AS (
+  SELECT d.product_category_name, CAST(month(p.order_purchase_timestamp) AS INTEGER) AS month,
+         sum({_REV}) AS r
+  FROM order_lines l JOIN purchases p ON l.order_id = p.order_id
+  JOIN products d ON l.product_id = d.product_id
+  WHERE p.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT product_category_name, month, CAST(r AS DOUBLE) AS revenue,
+       CASE WHEN sum(r) OVER (PARTITION BY product_category_name) <> 0
+            THEN CAST(r AS DOUBLE) / CAST(sum(r) OVER (PARTITION BY product_category_name) AS DOUBLE) END AS share
+FROM r
+"""
