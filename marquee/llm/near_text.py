@@ -4,10 +4,12 @@ Each text's set of word shingles is hashed once, and its smallest hashes (the
 bottom-k sketch) are kept. The work then narrows in steps:
 
 1. Texts with the same set form one class; only classes are compared.
-2. Two sets with a Jaccard similarity of 0.8 share over half of their sketches, but
-   for odds of about one in a million. So each class enters only its rarest retained
-   values into inverted lists: enough of them that any such pair meets in several
-   lists. Values that many texts share are almost never among them.
+2. Every run of three neighbouring values of a sketch has an inverted list of the
+   classes that retain it. If at most a fifth of two joined sketches is not shared, some
+   three neighbours in it must be, so such a pair meets in a list. For sets larger than
+   the sketch that share is a sample; a pair at a similarity of 0.8 then misses all lists
+   with odds below one in ten million. Values that many texts have do little harm, as
+   unrelated texts hardly ever share three neighbours.
 3. In each list all members are first compared with a few of them. These pairs are
    filtered by the estimate that the sketch of their union gives and confirmed on full
    sets. A large group of near copies becomes one component this way, at a few
@@ -21,7 +23,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
@@ -31,7 +33,6 @@ from marquee.llm.shingles import shingle_sets
 SKETCH = 48
 _CENTRES = 4  # members of each list with which all others are compared first
 _BLOCK = 1000  # sets on either side of a block comparison
-_MEETINGS = 4  # lists in which a similar pair meets, if its sketches are that large
 
 
 def _sketches(docs: DataFrame, words: int, size: int) -> DataFrame:
@@ -56,19 +57,20 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     return map_texts(docs, "text", compute, "shingles array<long>", drop=["text"])
 
 
-def _rare_lists(classes: DataFrame) -> DataFrame:
-    """Rows (value, class, n, need, own): the inverted lists of each class's rarest retained values."""
-    values = classes.select("class", "n", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
-    rest = F.col("size") - F.size("found")  # values no other class has; they come first
-    need = F.least(F.lit(_MEETINGS), F.ceil(F.col("size") / 2))
-    prefix = F.col("size") - F.ceil(F.col("size") / 2) + need - rest
-    listed = (values.join(shared, "value").groupBy("class", "n", "size")
-              .agg(F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("found"))
-              .withColumn("need", need.cast("int")).withColumn("own", rest)
-              .withColumn("found", F.slice("found", 1, F.greatest(F.lit(0), prefix).cast("int")))
-              .filter(F.size("found") >= F.col("need")))
-    return listed.select("class", "n", "need", "own", F.explode("found.value").alias("value"))
+def _lists(classes: DataFrame) -> DataFrame:
+    """Rows (class, n, centres): who is in a list with others, and a few members to compare it with."""
+    def runs(length: int) -> Column:
+        starts = F.expr(f"slice(sketch, 1, greatest(0, size(sketch) - {length - 1}))")
+        return F.transform(starts, lambda _, i: F.xxhash64(*(F.col("sketch")[i + k] for k in range(length))))
+
+    # Sets of four and five values can be similar without three common neighbours.
+    keys = F.when(F.size("sketch") <= 5, F.concat(runs(2), runs(3))).otherwise(runs(3))
+    listed = Window.partitionBy("run")
+    members = listed.orderBy(F.xxhash64("class"), "class").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    centres = [F.nth_value(F.struct("class", "n"), k + 1).over(members) for k in range(_CENTRES)]
+    return (classes.select("class", "n", F.explode(keys).alias("run"))
+            .select("class", "n", F.array_compact(F.array(*centres)).alias("centres"))
+            .filter(F.size("centres") > 1).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
@@ -142,8 +144,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A text with fewer words is one shingle; an empty or null text has none and stays
     alone. Rows that repeat an id each get a row. Rows without an id take part, but
     stand for a group only if no row of it has an id. Rows equal in id and text are
-    all kept or none. ``percent`` must be 75 or more, as the sketches are cut for similar
-    sets. Identical sets are recognised by a 64-bit hash of the whole set.
+    all kept or none. ``percent`` must be 80 or more, as the lists are made for such sets. Identical sets are recognised by a 64-bit hash of the whole set.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return _grouped(docs, words, percent, sketch).select(
@@ -164,26 +165,22 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def _grouped(docs: DataFrame, words: int, percent: int, sketch: int) -> DataFrame:
     """``near_duplicates`` of rows (id, text), with a hash of each row as ``row``."""
-    if percent < 75:
-        raise ValueError("percent must be 75 or more")
+    if percent < 80:
+        raise ValueError("percent must be 80 or more")
     docs = docs.withColumn("row", F.xxhash64("id", "text"))
     rows = saved(_sketches(docs, words, sketch), "sketches")
     known = rows.filter("class is not null")
-    one = known.groupBy("class").agg(F.min("row").alias("row"))  # one text stands for its class
-    classes = (known.join(one, ["class", "row"]).select("class", F.col("n_shingles").alias("n"), "sketch")
-               .dropDuplicates(["class"]))
-    lists = saved(_rare_lists(classes), "lists")
+    classes = known.groupBy("class").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n"),
+                                         F.first("sketch").alias("sketch"))
+    met = saved(_lists(classes), "met")
 
-    # Full sets, only for the classes that are still in question.
-    asked = one.join(lists.select("class").distinct(), "class")
+    # Full sets, only for the classes that are still in question, from one text of each.
+    asked = (known.groupBy("class").agg(F.min("row").alias("row"))
+             .join(met.select("class").distinct(), "class"))
     texts = docs.select("row", "text").join(asked, "row").dropDuplicates(["row"])
     sets = saved(_full_sets(texts.select("class", "text"), words)
                  .withColumn("sketch", F.slice("shingles", 1, sketch)), "sets")
 
-    orders = [F.struct("own", F.xxhash64("class")), *(F.struct(F.xxhash64("class", F.lit(k))) for k in range(_CENTRES - 1))]
-    centres = lists.groupBy("value").agg(
-        F.array(*(F.min_by(F.struct("class", "n"), order) for order in orders)).alias("centres"))
-    met = saved(lists.join(centres, "value").select("class", "n", "centres").distinct(), "met")
     star = (met.withColumn("centre", F.explode("centres"))
             .filter(f"100 * least(n, centre.n) >= {percent} * greatest(n, centre.n)")
             .select(F.col("centre.class").alias("a"), F.col("class").alias("b")).filter("a <> b").distinct())
