@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 from array import array
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from marquee.llm.frames import map_texts, saved
 
 _CACHED = 1 << 20
 _SEPARATOR_ID = 1
+_COMPOSED = "\u0130"  # below it no letter combines with the next, so upper and lower case give the same ids
 
 
 class _Words(dict):
@@ -35,8 +37,13 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED:
             self.clear()
-        if len(word) > 1 and word[-1] in ",." and word[-2].isalnum():
-            ids = self[word[:-1]] + self[word[-1]]
+        stem = word.rstrip(punctuation)
+        if stem != word and stem and stem[-1].lower().isalnum():
+            ids = self[stem] + self[word[len(stem):]]  # marks behind a letter or digit are words of their own
+        elif word and max(word) < _COMPOSED and word != (lower := word.lower()):
+            ids = self[lower]
+        elif word.isascii() and word.isalpha():  # needs neither normalizing nor splitting
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes() if word else b""
         self[word] = ids
@@ -55,8 +62,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, text_co
     The text is replaced by ``piece`` (from 0), ``start`` (the document's tokens before
     it), ``length`` and ``ids`` (little-endian unsigned 32-bit integers). A null or empty
     text has ``end_id`` alone. The tokenizer, a file that every executor can read, must
-    treat words between blanks or line ends separately, as tokenizers that drop white
-    space do; each distinct word is then encoded once per worker.
+    ignore case and white space and treat runs of letters, digits and marks separately;
+    each distinct word is then encoded once per worker.
     """
     end = array("I", [end_id]).tobytes()
 
