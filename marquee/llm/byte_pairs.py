@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -22,7 +24,10 @@ from pyspark.sql import functions as F
 from marquee.llm.frames import map_texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED = 3 << 18
+_CACHED = 1 << 18
+_SHORT = 12  # bytes of the prefixes that are remembered across words
+_SHORTEST = (2, 1)
+_IRREGULAR = re.compile(r"\A\s| \s|\s |\s\Z").search  # white space that single cuts could tear apart
 
 
 class Vocabulary:
@@ -31,7 +36,12 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
+        lengths: dict[bytes, set[int]] = {}
+        for token in ranks:
+            if len(token) > 2:
+                lengths.setdefault(token[-3:], {1, 2}).add(len(token))
+        self.lengths = {end: sorted(some, reverse=True) for end, some in lengths.items()}  # by the last three bytes
+        self.starts: dict[bytes, int] = {}  # the last tokens of short prefixes, which many words share
         self.fits = functools.lru_cache(_CACHED)(self._fits)
         self.parts = functools.cache(self._parts)
 
@@ -85,14 +95,20 @@ class PrefixEncoder:
         """Add bytes at the end; what is known of the prefixes stays."""
         v, start = self.vocabulary, len(self.data)
         self.data += more
-        for end in range(start + 1, len(self.data) + 1):
-            for begin in range(max(0, end - v.longest), end):
-                token = v.ranks.get(self.data[begin:end])
-                if token is None or end - begin > 1 and v.parts(token) is None:
-                    continue
-                if begin == 0 or v.fits(self.last[begin - 1], token):
-                    self.last.append(token)
+        data, last, starts, fits = self.data, self.last, v.starts, v.fits
+        if len(starts) >= _CACHED:
+            starts.clear()
+        for end in range(start + 1, len(data) + 1):
+            if end <= _SHORT and (known := starts.get(data[:end])) is not None:
+                last.append(known)
+                continue
+            for length in v.lengths.get(data[max(0, end - 3):end], _SHORTEST):
+                if length <= end and (token := v.ranks.get(data[end - length:end])) is not None and (
+                        length == 1 or v.parts(token)) and (length == end or fits(last[end - length - 1], token)):
+                    last.append(token)
                     break
+            if end <= _SHORT:
+                starts[data[:end]] = last[-1]
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put ``new`` in the place of bytes ``start`` to ``end`` and encode from there on."""
@@ -114,10 +130,15 @@ class _Pieces(dict):
     def __init__(self, vocabulary: Vocabulary, pattern: str):
         super().__init__()
         self.vocabulary, self.split = vocabulary, regex.compile(pattern).findall
+        self.older: dict[str, list[int]] = {}
 
     def __missing__(self, piece: str) -> list[int]:
-        if len(self) >= _CACHED:
+        if len(self) >= _CACHED:  # frequent pieces come back from the older half
+            self.older = dict(self)
             self.clear()
+        if (ids := self.older.get(piece)) is not None:
+            self[piece] = ids
+            return ids
         words = self.split(piece)
         if len(words) == 1:
             data = piece.encode()
@@ -136,10 +157,10 @@ def _pieces(path: str, pattern: str) -> _Pieces:
 
 def _cut(text: str) -> Iterable[str]:
     """Pieces that the pattern would never join: a cut before each single space inside a line of words."""
-    words = text.split(" ")
-    if all(words) and not any(w[0].isspace() or w[-1].isspace() for w in words):
-        return [words[0], *(" " + w for w in words[1:])]
-    return [text]
+    if _IRREGULAR(text):
+        return [text]
+    first, *rest = text.split(" ")
+    return [first, *[" " + word for word in rest]]
 
 
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
@@ -166,8 +187,10 @@ def decode(tokens: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataFram
     def run(batches):
         known = _pieces(ranks_path, PATTERN).vocabulary.bytes
         for batch in batches:
-            ids = batch.column(ids_col)
-            found = [b"".join(map(known.__getitem__, row)) if row else b"" for row in (x.as_py() for x in ids)]
+            lists = batch.column(ids_col)
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+            ids = lists.flatten().to_numpy().tolist()  # leaves out what null lists may hide
+            found = [b"".join(map(known.__getitem__, ids[start:end])) for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.binary())],
                                              [*kept, "decoded"])
 
