@@ -536,7 +536,7 @@ def purchases_table_profile(purchases: DataFrame, buyers: DataFrame) -> DataFram
     and rows whose customer id matches no buyer."""
     whole = purchases.groupBy(*purchases.columns).agg(F.count(F.lit(1)).alias("_copies"))
     row_figures = whole.agg(
-        F.sum("_copies").cast("long").alias("total_rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("total_rows"),
         F.sum(F.when(F.col("order_id").isNull(), F.col("_copies")).otherwise(0)).cast("long")
         .alias("null_order_ids"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),

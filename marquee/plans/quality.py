@@ -109,7 +109,7 @@ def rating_table_profile(ratings: DataFrame) -> DataFrame:
         F.count(F.when(F.col("shard") == 1, 1)).alias("_s1"),
         F.count(F.when(F.col("shard") == 2, 1)).alias("_s2"))
     line_figures = lines.agg(
-        F.sum("_n").cast("long").alias("total_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
         (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
         F.sum(F.when(~is_half_star("rating"), F.col("_n")).otherwise(0)).cast("long")
         .alias("invalid_ratings"),

@@ -19,6 +19,13 @@ def test_number_rows_is_consecutive_across_partitions(spark):
     assert [r.k for r in got] == sorted((r.k for r in got), reverse=True)
 
 
+def test_number_rows_counts_every_wide_row_once(spark):
+    df = spark.range(400_000).select((F.col("id") * 7919 % 400_000).alias("k"), F.repeat(F.lit("x"), 60).alias("v"))
+    got = number_rows(df.repartition(16), [F.col("k").asc()], partitions=16)
+    assert got.filter("position <> k + 1").count() == 0
+    assert got.select("position", "v").distinct().count() == 400_000
+
+
 def test_valid_score_rule(spark):
     cases = {"4": 4, "4.0": 4, "5.00": 5, "1": 1, "0": None, "6": None, "05": None, "4.5": None,
              "3.": None, "-1": None, " 4": None, "4 ": None, "n/a": None, "great": None,
