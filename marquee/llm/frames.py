@@ -29,7 +29,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     steps use one result.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
