@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import re
-from collections.abc import Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from marquee.llm.frames import map_texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED = 1 << 18
+_CACHED = 1 << 19
 _SHORT = 12  # bytes of the prefixes that are remembered across words
 _SHORTEST = (2, 1)
-_IRREGULAR = re.compile(r"\A\s| \s|\s |\s\Z").search  # white space that single cuts could tear apart
+_IRREGULAR = re.compile(r"\A\s|\s\s|\s\Z").search  # white space that single cuts could tear apart
 
 
 class Vocabulary:
@@ -130,10 +130,10 @@ class _Pieces(dict):
     def __init__(self, vocabulary: Vocabulary, pattern: str):
         super().__init__()
         self.vocabulary, self.split = vocabulary, regex.compile(pattern).findall
-        self.older: dict[str, list[int]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
-    def __missing__(self, piece: str) -> list[int]:
-        if len(self) >= _CACHED:  # frequent pieces come back from the older half
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        if len(self) >= _CACHED // 2:  # frequent pieces come back from the older half
             self.older = dict(self)
             self.clear()
         if (ids := self.older.get(piece)) is not None:
@@ -146,7 +146,7 @@ class _Pieces(dict):
             ids = [token] if token is not None else PrefixEncoder(self.vocabulary, data).tokens()
         else:
             ids = [token for word in words for token in self[word]]
-        self[piece] = ids
+        self[piece] = ids = tuple(ids)  # the garbage collector need not look into it
         return ids
 
 
@@ -155,12 +155,15 @@ def _pieces(path: str, pattern: str) -> _Pieces:
     return _Pieces(Vocabulary.read(path), pattern)
 
 
-def _cut(text: str) -> Iterable[str]:
-    """Pieces that the pattern would never join: a cut before each single space inside a line of words."""
+def _cut(text: str, split: Callable[[str], list[str]]) -> list[str]:
+    """Pieces that the pattern would never join: words with the blank before them, and line ends."""
     if _IRREGULAR(text):
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+        return split(text)
+    pieces = []
+    for line in text.split("\n"):
+        first, *rest = line.split(" ")
+        pieces += ["\n", first, *[" " + word for word in rest]]
+    return pieces[1:]
 
 
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
@@ -174,7 +177,7 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: st
         pieces = _pieces(ranks_path, pattern)
         ids, offsets = [], [0]
         for text in batch.column(text_col).to_pylist():
-            for piece in _cut(text) if text else ():
+            for piece in _cut(text, pieces.split) if text else ():
                 ids += pieces[piece]
             offsets.append(len(ids))
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))]
@@ -189,8 +192,8 @@ def decode(tokens: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataFram
         for batch in batches:
             lists = batch.column(ids_col)
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-            ids = lists.flatten().to_numpy().tolist()  # leaves out what null lists may hide
-            found = [b"".join(map(known.__getitem__, ids[start:end])) for start, end in zip([0, *ends], ends)]
+            ids = lists.flatten().to_numpy()  # leaves out what null lists may hide
+            found = [b"".join(map(known.__getitem__, ids[start:end].tolist())) for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.binary())],
                                              [*kept, "decoded"])
 
