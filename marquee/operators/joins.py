@@ -2,7 +2,9 @@
 
 No join forces a strategy: Spark broadcasts a side when its measured size is
 under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both
-sides, and adaptive execution splits skewed join partitions at run time.
+sides. Adaptive execution splits a skewed partition only if both sides are
+shuffled for the join; a side aggregated on the join key is not, so
+:func:`join_hot_key` salts such joins.
 Dimensions such as users and movies grow with the data, so a broadcast hint
 here would be unsafe at scale.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
@@ -20,6 +23,19 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str | Sequence[str]) ->
     return fact.join(dim, key, "inner")
 
 
+def join_hot_key(fact: DataFrame, dim: DataFrame, key: str, spread: Sequence[str], how: str = "inner",
+                 salts: int = 8) -> DataFrame:
+    """Join a side with one row per key, where one key may hold a large share of ``fact``.
+
+    A key's facts are spread over ``salts`` parts by a hash of the columns ``spread``,
+    and ``dim`` is repeated for each part. As both sides are then shuffled for this join,
+    adaptive execution can split the parts further.
+    """
+    salted = fact.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
+    repeated = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def attach_labels(stats: DataFrame, labels: DataFrame, key: str) -> DataFrame:
     """Attach a display label after aggregation; ``labels`` must have one row per key,
     so entities that share a label stay apart."""

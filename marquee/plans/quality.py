@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.expressions import epoch_year, is_half_star
 from marquee.operators.combine import combine_rows
+from marquee.operators.joins import join_hot_key
 from marquee.operators.sessions import sessionize
 from marquee.plans.ratings import movie_dimension, user_dimension
 
@@ -37,11 +38,12 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> D
     """Ratings rows whose movie or user is unknown, flagged by which.
 
     The known ids are deduplicated first, so the left joins cannot multiply a
-    rating; they are ordinary shuffled or broadcast joins chosen by size.
+    rating; a movie or user with very many ratings is spread over several tasks.
     """
     known_movies = movies.select("movie_id").distinct().withColumn("_movie_known", F.lit(True))
     known_users = users.select("user_id").distinct().withColumn("_user_known", F.lit(True))
-    flagged = (ratings.join(known_movies, "movie_id", "left").join(known_users, "user_id", "left")
+    flagged = join_hot_key(ratings, known_movies, "movie_id", ["user_id", "rated_at"], "left")
+    flagged = (join_hot_key(flagged, known_users, "user_id", ["movie_id", "rated_at"], "left")
                .withColumn("missing_movie", F.col("_movie_known").isNull())
                .withColumn("missing_user", F.col("_user_known").isNull()))
     return (flagged.filter(F.col("missing_movie") | F.col("missing_user"))
@@ -90,8 +92,7 @@ def user_rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
     return (labelled.groupBy("user_id", "session_start").agg(
         F.max("rated_at").alias("session_end"),
         F.sum("_n").cast("long").alias("ratings"),
-        F.count_distinct("movie_id").alias("distinct_movies"))
-        .orderBy("user_id", "session_start"))
+        F.count_distinct("movie_id").alias("distinct_movies")))
 
 
 def shared_titles(movies: DataFrame) -> DataFrame:
@@ -133,9 +134,9 @@ def rating_fact_table(ratings: DataFrame, users: DataFrame, occupations: DataFra
     user = user_dimension(users).select("user_id", "gender", "age", "occupation_id")
     occupation = occupations.groupBy("occupation_id").agg(F.max("occupation").alias("occupation"))
     user = user.join(occupation, "occupation_id", "left")
-    return (ratings.withColumn("year", epoch_year("rated_at"))
-            .join(user, "user_id", "left")
-            .join(movie, "movie_id", "left")
+    facts = join_hot_key(ratings.withColumn("year", epoch_year("rated_at")), user, "user_id",
+                         ["movie_id", "rated_at"], "left")
+    return (join_hot_key(facts, movie, "movie_id", ["user_id", "rated_at"], "left")
             .select("user_id", "movie_id", "rating", "rated_at", "shard", "year", "gender", "age",
                     "occupation_id", "occupation", "title", "genres"))
 
