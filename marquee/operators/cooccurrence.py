@@ -1,49 +1,21 @@
-"""Co-occurrence counts of items across baskets, as a distributed matrix product.
+"""Co-occurrence counts of items across baskets.
 
-For a basket-by-item incidence matrix X, the pair counts are X^T X. Each Spark
-partition multiplies its own baskets' incidence matrix with numpy, one Arrow
-batch at a time, and emits at most one row per item pair it saw; the partial
-matrices are then added with an ordinary grouped sum. No basket's pairs are
-ever materialised as rows, so a large basket costs one matrix row, and the
-shuffle carries at most (items seen)^2 rows per partition.
+Baskets with the same items are counted first, so a combination that many baskets share
+is paired once. The pairs of each distinct basket then add up by their counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _pair_counts(baskets: pd.Series) -> pd.DataFrame:
-    lengths = baskets.map(len).to_numpy()
-    flat = np.concatenate(baskets.to_numpy()) if lengths.sum() else np.array([], dtype=object)
-    codes, vocab = pd.factorize(flat, sort=True)
-    rows = np.repeat(np.arange(len(baskets)), lengths)
-    gram = np.zeros((len(vocab), len(vocab)), dtype=np.int64)
-    # Multiply in row chunks so the dense incidence block stays near 16M cells.
-    chunk = max(1, (1 << 24) // max(len(vocab), 1))
-    for start in range(0, len(baskets), chunk):
-        sel = (rows >= start) & (rows < start + chunk)
-        x = np.zeros((min(chunk, len(baskets) - start), len(vocab)), dtype=np.int32)
-        x[rows[sel] - start, codes[sel]] = 1
-        gram += (x.T @ x).astype(np.int64)
-    a, b = np.nonzero(np.triu(gram, k=1))
-    return pd.DataFrame({"item_a": vocab[a], "item_b": vocab[b], "_n": gram[a, b]})
-
-
 def pair_counts(baskets: DataFrame, items: str, count_name: str = "baskets") -> DataFrame:
     """Number of baskets holding both items, per unordered pair (item_a < item_b).
 
     ``items`` is an array column of distinct, non-null items per basket row.
     """
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf):
-                yield _pair_counts(pdf[items])
-
-    partial = baskets.select(items).mapInPandas(per_partition, "item_a string, item_b string, _n long")
-    return partial.groupBy("item_a", "item_b").agg(F.sum("_n").cast("long").alias(count_name))
+    same = baskets.groupBy(F.array_sort(items).alias("items")).agg(F.count(F.lit(1)).alias("_n"))
+    first = same.filter(F.size("items") > 1).select("_n", "items", F.explode("items").alias("item_a"))
+    pairs = first.select("_n", "item_a", F.explode(F.filter("items", lambda x: x > F.col("item_a"))).alias("item_b"))
+    return pairs.groupBy("item_a", "item_b").agg(F.sum("_n").cast("long").alias(count_name))

@@ -2,8 +2,8 @@
 
 Each partition folds its Arrow batches into at most ``capacity`` counters: the
 batch's exact counts are added, and when more than ``capacity`` items remain
-the (capacity+1)-th largest counter is subtracted from all and non-positive
-counters are dropped. Summaries are mergeable by addition, so the partition
+the (capacity+1)-th largest counter is subtracted from all and only the
+``capacity`` largest are kept, at 0 or more. So equal counts never empty a summary. Summaries are mergeable by addition, so the partition
 summaries are combined with an ordinary grouped sum. Every estimate is a lower
 bound on the true count and falls short by at most N / (capacity + 1) for N
 input rows, whatever the skew.
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 def _fold(batch_counts: pd.Series, summary: pd.Series, capacity: int) -> pd.Series:
     summary = summary.add(batch_counts, fill_value=0)
     if len(summary) > capacity:
-        cut = summary.nlargest(capacity + 1).iloc[-1]
-        summary = summary[summary > cut] - cut
+        largest = summary.nlargest(capacity + 1)
+        summary = largest.iloc[:capacity] - largest.iloc[-1]
     return summary
 
 

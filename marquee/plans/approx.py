@@ -1,7 +1,9 @@
 """Approximate answers with bounded memory per group, for very large inputs.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``) at a 1%
-  relative standard deviation, so a 5% error is five deviations away;
+* distinct raters use a HyperLogLog sketch that lists small sets as they are, so
+  rarely rated movies cost little and are counted almost exactly; large ones have
+  a relative standard deviation under 1%;
+* distinct customers use HyperLogLog++ (``approx_count_distinct``) at 1%;
 * quantiles use Spark's ``percentile_approx`` sketch at accuracy 10,000, a
   rank error of at most 0.01% of a group's rows;
 * the most-rated movies come from mergeable Misra-Gries summaries, whose
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from marquee.operators.sketches import frequent_items
 
 DISTINCT_RSD = 0.01
+SKETCH_BITS = 14  # 2^14 registers
 QUANTILE_ACCURACY = 10000
 HEAVY_HITTER_CAPACITY = 2000
 
@@ -27,7 +30,7 @@ HEAVY_HITTER_CAPACITY = 2000
 def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
     """Estimated distinct raters and exact rows per movie."""
     return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_raters"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).cast("double").alias("approx_raters"),
         F.count(F.lit(1)).alias("total_ratings")).orderBy("movie_id")
 
 

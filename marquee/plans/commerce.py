@@ -143,8 +143,7 @@ def orders_without_lines(purchases: DataFrame, order_lines: DataFrame) -> DataFr
     return (purchases.filter(F.col("order_id").isNotNull())
             .join(line_orders, "order_id", "left_anti")
             .groupBy("order_id").agg(F.max("order_status").alias("order_status"),
-                                     F.max(TS).alias(TS))
-            .orderBy("order_id"))
+                                     F.max(TS).alias(TS)))
 
 
 def orphan_order_lines(order_lines: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
@@ -163,12 +162,11 @@ def orphan_order_lines(order_lines: DataFrame, purchases: DataFrame, products: D
 
 def order_totals(order_lines: DataFrame) -> DataFrame:
     """Per order id of the lines (null one group): rows, goods value, freight, total."""
-    return (order_lines.groupBy("order_id").agg(
+    return order_lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_rows"),
         exact_sum(money("price")).alias("items_price"),
         exact_sum(money("freight_value")).alias("freight"),
         exact_sum(line_revenue()).alias("total"))
-        .orderBy(F.col("order_id").asc_nulls_first()))
 
 
 def category_revenue(order_lines: DataFrame, purchases: DataFrame, products: DataFrame,
@@ -381,12 +379,11 @@ def subscriber_spend(buyers: DataFrame, purchases: DataFrame, order_lines: DataF
     pairs = _orders_with_buyers(purchases.select("order_id", "customer_trx_id", TS),
                                 buyers.select("customer_trx_id", "subscriber_id"))
     with_rev = pairs.join(_order_revenue(order_lines), "order_id", "left")
-    return (with_rev.groupBy("subscriber_id").agg(
+    return with_rev.groupBy("subscriber_id").agg(
         F.count_distinct("order_id").alias("orders"),
         exact_sum("revenue_sum").alias("revenue"),
         F.min(TS).alias("first_order_at"),
         F.max(TS).alias("last_order_at"))
-        .orderBy(F.col("subscriber_id").asc_nulls_first()))
 
 
 def repeat_purchase_rate(purchases: DataFrame, buyers: DataFrame) -> DataFrame:

@@ -242,8 +242,7 @@ def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     overall = mean_count_by(ratings, "user_id", mean_name="user_avg", count_name="_n").drop("_n")
     return (join_dimension(by_genre, overall, "user_id")
             .select("user_id", "genre", "total_ratings", "avg_rating", "user_avg",
-                    (F.col("avg_rating") - F.col("user_avg")).alias("affinity"))
-            .orderBy("user_id", "genre"))
+                    (F.col("avg_rating") - F.col("user_avg")).alias("affinity")))
 
 
 # ---------------------------------------------------------------- per occupation
@@ -304,4 +303,4 @@ def user_rating_profile(ratings: DataFrame) -> DataFrame:
         F.count_distinct("movie_id").alias("distinct_movies"),
         F.min("rated_at").alias("first_rated_at"),
         F.max("rated_at").alias("last_rated_at"),
-    ).orderBy("user_id")
+    )

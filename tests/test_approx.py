@@ -86,3 +86,11 @@ def test_frequent_items_bound_under_heavy_skew(spark):
         assert truth[item] - bound <= c <= truth[item]
     assert got[1] >= 3000 - bound
     assert math.isclose(sum(truth.values()), len(rows))
+
+
+def test_equal_counts_still_give_k_movies(spark):
+    # Made-up ratings: more equally rated movies than a summary has counters.
+    rows = spark.range(15_000).select((F.col("id") % 5000).alias("movie_id"))
+    got = approx.approx_top_movies(rows).collect()
+    assert len({r.movie_id for r in got}) == 20
+    assert all(abs(r.approx_count - 3) <= 15 for r in got)

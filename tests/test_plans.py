@@ -15,7 +15,6 @@ from marquee.sources.tables import Tables
 
 # Queries that run Python inside tasks on purpose (Arrow batches), and why.
 PYTHON_BY_DESIGN = {
-    "category_pair_counts": "basket incidence matrix product",
     "approx_top_movies": "Misra-Gries summaries",
     "similar_movies": "blocked matrix product",
 }
@@ -69,3 +68,15 @@ def test_no_python_in_plans(spark, base):
 def test_hot_keys_are_combined_before_the_shuffle(spark, base):
     plan = _plan(jobs.movie_rating_stats(spark, base))
     assert plan.count("HashAggregate") >= 2  # partial before the exchange, final after
+
+
+@pytest.mark.parametrize("name", ["orphan_ratings", "rating_fact_table"])
+def test_a_hot_movie_is_salted(spark, base, name):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(getattr(jobs, name)(spark, base))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(movie_id" in line and "_salt" in line]
+    assert len(exchanges) == 2  # both sides are shuffled on the salted key
