@@ -1,8 +1,11 @@
 """Run one job over a folder of tables and write its result.
 
     python -m marquee JOB BASE_DIR OUTPUT [--format parquet|csv|json] [--mode errorifexists|overwrite]
+    python -m marquee load_files FILES_DIR TABLES_DIR
     python -m marquee --list
 
+``load_files`` turns the text files and exports of a drop into the tables that the jobs read.
+
 Typically launched with spark-submit, which supplies the master and settings;
 the job's result is written by Spark, never collected to the driver.
 """
@@ -16,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from marquee import jobs
+from marquee.sources.files import load_files
 
 
 def job_names() -> list[str]:
@@ -36,9 +40,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.base_dir and args.output):
         parser.error("JOB, BASE_DIR and OUTPUT are required")
-    if args.job not in job_names():
+    if args.job != "load_files" and args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"marquee {args.job}").getOrCreate()
+    if args.job == "load_files":
+        load_files(spark, args.base_dir, args.output).show(truncate=False)
+        return 0
     result = getattr(jobs, args.job)(spark, args.base_dir)
     writer = result.write.mode(args.mode)
     if args.format == "csv":

@@ -350,6 +350,26 @@ def age_group_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.age_group_report(r.movie_rating_by_age_group(t.ratings, t.users, t.movies))
 
 
+def top_rated_movie_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.top_rated_movie_report(top_rated_movie(spark, base_dir))
+
+
+def genre_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.genre_rating_report(genre_rating_stats(spark, base_dir))
+
+
+def gender_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.gender_report(movie_rating_by_gender(spark, base_dir))
+
+
+def occupation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.occupation_report(occupation_rating_stats(spark, base_dir))
+
+
+def yearly_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.yearly_rating_report(yearly_rating_stats(spark, base_dir))
+
+
 def review_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
     reviews = Tables(spark, base_dir).reviews
     return rep.review_summary_report(c.review_score_average(reviews), c.review_score_histogram(reviews))

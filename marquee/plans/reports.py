@@ -70,6 +70,31 @@ def age_group_report(by_age: DataFrame) -> DataFrame:
     return report_lines(by_age, "movie_rating_by_age_group", [F.col("movie_id").asc()])
 
 
+def top_rated_movie_report(best: DataFrame) -> DataFrame:
+    """One line naming the highest rated movie; none when no movie qualifies."""
+    return report_lines(best, "top_rated_movie", [F.col("movie_id").asc()])
+
+
+def genre_rating_report(stats: DataFrame) -> DataFrame:
+    """Lines of per-genre mean and count, by genre."""
+    return report_lines(stats, "genre_rating_stats", [F.col("genre").asc()])
+
+
+def gender_report(by_gender: DataFrame) -> DataFrame:
+    """Lines of per-movie means of male and female raters, by movie id."""
+    return report_lines(by_gender, "movie_rating_by_gender", [F.col("movie_id").asc()])
+
+
+def occupation_report(stats: DataFrame) -> DataFrame:
+    """Lines of per-occupation count and mean, by occupation."""
+    return report_lines(stats, "occupation_rating_stats", [F.col("occupation").asc()])
+
+
+def yearly_rating_report(stats: DataFrame) -> DataFrame:
+    """Lines of per-year count and mean, by year."""
+    return report_lines(stats, "yearly_rating_stats", [F.col("year").asc()])
+
+
 def review_summary_report(average: DataFrame, histogram: DataFrame) -> DataFrame:
     """Six lines: the overall mean, then the count of each score 1..5."""
     first = average.select(F.lit(1).cast("long").alias("position"),

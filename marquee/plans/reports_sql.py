@@ -5,7 +5,9 @@ reports do.
 """
 
 from marquee.plans.commerce_sql import ENTITY_TOTALS, REVIEW_SCORE_AVERAGE, REVIEW_SCORE_HISTOGRAM
-from marquee.plans.ratings_sql import MOVIE_RATING_BY_AGE_GROUP, MOVIE_RATING_STATS
+from marquee.plans.ratings_sql import (GENRE_RATING_STATS, MOVIE_RATING_BY_AGE_GROUP, MOVIE_RATING_BY_GENDER,
+                                       MOVIE_RATING_STATS, OCCUPATION_RATING_STATS, TOP_RATED_MOVIE,
+                                       YEARLY_RATING_STATS)
 
 
 def _v(c: str) -> str:
@@ -26,6 +28,38 @@ SELECT row_number() OVER (ORDER BY movie_id)::BIGINT AS position,
 FROM ({MOVIE_RATING_BY_AGE_GROUP})
 """
 
+TOP_RATED_MOVIE_REPORT = f"""
+SELECT 1::BIGINT AS position,
+       title || ' is the highest rated movie with an average rating of ' || printf('%.2f', avg_rating)
+         || ' among movies with at least 5 ratings.' AS line
+FROM ({TOP_RATED_MOVIE})
+"""
+
+GENRE_RATING_REPORT = f"""
+SELECT row_number() OVER (ORDER BY genre)::BIGINT AS position,
+       genre || ' - AverageRating ' || printf('%.2f', avg_rating) || ' (TotalRatings '
+         || total_ratings || ')' AS line
+FROM ({GENRE_RATING_STATS})
+"""
+
+GENDER_REPORT = f"""
+SELECT row_number() OVER (ORDER BY movie_id)::BIGINT AS position,
+       title || ' - Male_Avg: ' || printf('%.2f', male_avg) || ', Female_Avg: ' || printf('%.2f', female_avg) AS line
+FROM ({MOVIE_RATING_BY_GENDER})
+"""
+
+OCCUPATION_REPORT = f"""
+SELECT row_number() OVER (ORDER BY occupation)::BIGINT AS position,
+       occupation || ' - TotalRatings: ' || total_ratings || ', AverageRating: ' || printf('%.2f', avg_rating) AS line
+FROM ({OCCUPATION_RATING_STATS})
+"""
+
+YEARLY_RATING_REPORT = f"""
+SELECT row_number() OVER (ORDER BY year)::BIGINT AS position,
+       year || ' - TotalRatings: ' || total_ratings || ', AverageRating: ' || printf('%.2f', avg_rating) AS line
+FROM ({YEARLY_RATING_STATS})
+"""
+
 REVIEW_SUMMARY_REPORT = f"""
 SELECT 1::BIGINT AS position, 'Overall Average Score: ' || {_v('overall_average_score')} AS line
 FROM ({REVIEW_SCORE_AVERAGE})

@@ -64,14 +64,19 @@ def schema_catalog(spark: SparkSession, paths: dict[str, str], sep: str = ";") -
 def load_commerce_csv(spark: SparkSession, paths: dict[str, str], sep: str = ";",
                       schemas: dict[str, T.StructType] | None = None) -> DataFrame:
     """Load each export (declared types where given, inferred otherwise) and report,
-    per table, its row count, column count and schema."""
+    per table, its row count, column count, schema and each column's values.
+
+    Counting the values makes Spark parse them, so a value that does not fit its
+    column's type shows up as missing."""
     parts = []
     for table, path in paths.items():
         df = read_delimited(spark, path, sep, (schemas or {}).get(table))
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+        values = F.array(*[F.struct(F.lit(c).alias("column"), F.count(F.col(f"`{c}`")).alias("values"))
+                           for c in df.columns])
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"), values.alias("values")).select(
             F.lit(table).alias("table_name"), "rows",
             F.lit(len(df.columns)).alias("columns"),
-            F.lit(df.schema.simpleString()).alias("schema")))
+            F.lit(df.schema.simpleString()).alias("schema"), "values"))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

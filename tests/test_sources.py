@@ -29,6 +29,9 @@ def test_inferred_catalog(spark):
         (1, "review_id", "string"), (2, "n", "int"), (3, "review_score", "string")]
     summary = delimited.load_commerce_csv(spark, {"reviews": path}).collect()
     assert summary[0].rows == 3 and summary[0].columns == 3
+    declared = {"reviews": "review_id string, n int, review_score int"}
+    typed = delimited.load_commerce_csv(spark, {"reviews": path}, schemas=declared).first()
+    assert {v["column"]: v["values"] for v in typed["values"]} == {"review_id": 3, "n": 3, "review_score": 1}
 
 
 def test_text_lines_are_numbered_across_splits(spark):
@@ -110,3 +113,27 @@ def test_command_line_runs_a_job_and_writes_it(spark, data_root):
     written = spark.read.parquet(out)
     assert written.columns == ["movie_id", "title", "avg_rating", "total_ratings"]
     assert written.count() > 0
+
+
+def test_files_become_tables_that_jobs_read(spark):
+    from marquee import jobs
+    from marquee.sources.files import EXPORTS, load_files
+    from marquee.sources.tables import SCHEMAS
+
+    folder = tempfile.mkdtemp(prefix="files-")
+    # Made-up files: one rating in both shards, a header line and one bad line in each of two files.
+    texts = {"ratings_1.txt": "userId,movieId,rating,timestamp\n1,10,4.0,1577836799\n2,10,3.0,1577836800\n",
+             "ratings_2.txt": "1,10,4.0,1577836799\n", "movies.txt": "10,Alpha,Drama\nx,Beta,Drama\n",
+             "users.txt": "1,F,30,1,00000\n2,M,40,1,00000\n", "occupation.txt": "1,writer\n"}
+    texts |= {file: ";".join(SCHEMAS[name].names) + "\n" for name, file in EXPORTS.items()}
+    texts["Order_Reviews.csv"] += "r1;o1;4\n"
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    out = os.path.join(folder, "tables")
+    rows = {r.table_name: r.rows for r in load_files(spark, folder, out).collect()}
+    assert rows == {"ratings": 3, "movies": 1, "users": 2, "occupations": 1, "quarantine": 2, "buyers": 0,
+                    "purchases": 0, "order_lines": 0, "products": 0, "reviews": 1}
+    stats = jobs.movie_rating_stats(spark, out).collect()
+    assert [(r.movie_id, r.title, r.total_ratings) for r in stats] == [(10, "Alpha", 3)]
+    assert abs(stats[0].avg_rating - 11 / 3) < 1e-12
