@@ -43,8 +43,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Training sequences of at most 4096 tokens, with the ids of their documents."""
-    return packing.sequences(*packing.pack_documents(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json")))
+    """Training sequences of at most 4096 tokens, as unsigned 16-bit ids, with the ids of their documents."""
+    return packing.sequences(*packing.pack_documents(
+        docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"), id_bytes=2))
 
 
 STAGES = [

@@ -23,14 +23,16 @@ from marquee.llm.frames import map_texts, saved
 
 _CACHED = 1 << 20
 _SEPARATOR_ID = 1
+_TYPES = {2: "H", 4: "I"}  # unsigned integers by their bytes
 _COMPOSED = "\u0130"  # below it no letter combines with the next, so upper and lower case give the same ids
 
 
 class _Words(dict):
-    """Token ids, as little-endian 32-bit integers, of the words met so far."""
+    """Token ids, as little-endian integers of ``id_bytes``, of the words met so far."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, id_bytes: int):
         super().__init__()
+        self.type = _TYPES[id_bytes]
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
@@ -43,42 +45,42 @@ class _Words(dict):
         elif word and max(word) < _COMPOSED and word != (lower := word.lower()):
             ids = self[lower]
         elif word.isascii() and word.isalpha():  # needs neither normalizing nor splitting
-            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+            ids = array(self.type, [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
         else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes() if word else b""
+            ids = array(self.type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes() if word else b""
         self[word] = ids
         return ids
 
 
 @functools.lru_cache(2)
-def _words(path: str) -> _Words:
-    return _Words(path)
+def _words(path: str, id_bytes: int) -> _Words:
+    return _Words(path, id_bytes)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, text_col: str = "text",
-             end_id: int = _SEPARATOR_ID) -> DataFrame:
+             end_id: int = _SEPARATOR_ID, id_bytes: int = 4) -> DataFrame:
     """Cut each document's tokens, with ``end_id`` behind them, into pieces of at most ``capacity``.
 
     The text is replaced by ``piece`` (from 0), ``start`` (the document's tokens before
-    it), ``length`` and ``ids`` (little-endian unsigned 32-bit integers). A null or empty
-    text has ``end_id`` alone. The tokenizer, a file that every executor can read, must
+    it), ``length`` and ``ids`` (little-endian unsigned integers of ``id_bytes``, 4 or 2; two
+    hold every id of a vocabulary of up to 65,536). A null or empty text has ``end_id`` alone. The tokenizer, a file that every executor can read, must
     ignore case and white space and treat runs of letters, digits and marks separately;
     each distinct word is then encoded once per worker.
     """
-    end = array("I", [end_id]).tobytes()
+    end = array(_TYPES[id_bytes], [end_id]).tobytes()
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        ids = _words(tokenizer_path).__getitem__
+        ids = _words(tokenizer_path, id_bytes).__getitem__
         rows = [b"".join(map(ids, (text or "").replace("\n", " ").split(" "))) + end
                 for text in batch.column(text_col).to_pylist()]
-        step = 4 * capacity
+        step = id_bytes * capacity
         return [pa.array([[row[i:i + step] for i in range(0, len(row), step)] for row in rows], pa.list_(pa.binary()))]
 
     cut = map_texts(docs, text_col, compute, "_ids array<binary>", drop=[text_col])
     others = [F.col(c) for c in cut.columns if c.lower() not in ("_ids", "piece", "start", "length", "ids")]
     return (cut.select(*others, F.posexplode("_ids").alias("piece", "ids"))
             .select(*others, "piece", (F.col("piece").cast("long") * capacity).alias("start"),
-                    (F.octet_length("ids") / 4).cast("long").alias("length"), "ids"))
+                    (F.octet_length("ids") / id_bytes).cast("long").alias("length"), "ids"))
 
 
 def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:
@@ -159,12 +161,12 @@ def pack(pieces: DataFrame, capacity: int = 4096, group_rows: int = 20_000, roun
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
-                   text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+                   text_col: str = "text", id_bytes: int = 4) -> tuple[DataFrame, DataFrame]:
     """Tokenize and pack: the pieces with their ``row``, and the place of each row.
 
     Tokens are written to shared storage once; each piece gets its ``row`` there.
     """
-    cut = tokenize(docs, tokenizer_path, capacity, text_col)
+    cut = tokenize(docs, tokenizer_path, capacity, text_col, id_bytes=id_bytes)
     pieces = saved(cut.withColumn("row", F.monotonically_increasing_id()), "pieces")
     return pieces, pack(pieces, capacity)
 
