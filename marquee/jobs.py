@@ -413,13 +413,15 @@ def rating_prediction_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def movie_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the bias model on every user's current ratings, save it, and list each
-    user's ten best unrated movies."""
+    """Fit the bias model on every user's current ratings, save it, and list the ten
+    unrated movies that suit each user's taste best."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "recommendation-model")
     latest = materialize(q.latest_rating_per_pair(t.ratings), f"{run}/latest")
     m.BiasModel.fit(latest).save(f"{run}/model")
-    return m.recommend_unrated(m.BiasModel.load(spark, f"{run}/model"), latest, t.movies)
+    model = m.BiasModel.load(spark, f"{run}/model")
+    deviations = materialize(model.deviations(latest), f"{run}/deviations")
+    return m.recommend_personal(model, deviations, t.movies, sim.most_alike(deviations, "deviation"))
 
 
 def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
