@@ -54,7 +54,10 @@ def spherical_kmeans(rows: np.ndarray, cells: int, passes: int = 10, seed: int =
 
 
 def _assign(vectors: DataFrame, centres: np.ndarray, similarity: float, margin: float) -> DataFrame:
-    """Rows (class, copies, vector, cell, owned), one for each cell that a vector belongs to or visits."""
+    """Rows (class, copies, vector, cell, home, visits), one for each cell that a vector belongs to or visits.
+
+    ``home`` is the cell it belongs to. Its row there has all its cells as bits in ``visits``.
+    """
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
     reach = margin * math.sqrt(2 - 2 * similarity)
 
@@ -64,15 +67,17 @@ def _assign(vectors: DataFrame, centres: np.ndarray, similarity: float, margin:
                 continue
             near = unit_rows(batch.column("vector")) @ centres.T
             own = near.argmax(axis=1)
-            visits = near.max(axis=1, keepdims=True) - near <= reach * apart[own]
-            visits[np.arange(len(own)), own] = True
+            # the slack covers rounding, which for centres almost at one place exceeds their distance
+            visits = near.max(axis=1, keepdims=True) - near <= reach * apart[own] + 1e-7
             rows, cells = np.nonzero(visits)
             taken = batch.take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cells), pa.array(own[rows] == cells)],
-                                             [*taken.schema.names, "cell", "owned"])
+            bits = pa.array([row.tobytes() for row in np.packbits(visits, axis=1)], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [*taken.columns, pa.array(cells), pa.array(own[rows]), bits.take(pa.array(rows, mask=own[rows] != cells))],
+                [*taken.schema.names, "cell", "home", "visits"])
 
-    return vectors.mapInArrow(run, vectors.select("*", F.lit(0).cast("long").alias("cell"),
-                                                  F.lit(True).alias("owned")).schema)
+    return vectors.mapInArrow(run, vectors.select("*", F.lit(0).cast("long").alias("cell"), F.lit(0).cast("long").alias("home"),
+                                                  F.lit(None).cast("binary").alias("visits")).schema)
 
 
 def _local_groups(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,9 +99,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     Returns for each row: the id, ``n_links`` (other rows it is directly similar to),
     ``component_id`` (the smallest id it reaches) and ``kept`` (true for that id).
 
-    The centres are learned from about ``sample_rows`` vectors. With ``margin`` 1 no pair
-    can be missed; lower values visit fewer cells and miss a pair only if its difference
-    points almost straight from one centre to another. Vectors without a direction (see
+    The centres are learned from about ``sample_rows`` vectors. With a ``margin`` of 0.5 or
+    more, at least one vector of each similar pair visits the other's cell, so that no link
+    is missed; lower values visit fewer cells and miss links. Vectors without a direction (see
     ``usable``), or of another length than most, have no links. Rows without an id take
     part but name no group; each row that repeats an id gets a row.
     """
@@ -112,13 +117,15 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     sample = sample if len(sample) else classes.select("vector").limit(1).toArrow()
     centres = spherical_kmeans(unit_rows(sample.column(0)), min(most_cells, -(-count // cell_rows)))
     placed = saved(_assign(classes, centres, similarity, margin), "cells")
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count_if("owned") / _BLOCK).alias("high"),
+    blocks = placed.groupBy("cell").agg(F.ceil(F.count_if(F.expr("cell = home")) / _BLOCK).alias("high"),
                                         F.ceil(F.count(F.lit(1)) / _BLOCK).alias("wide")).filter("high > 0")
     dealt = placed.join(blocks, "cell").withColumn("deal", F.xxhash64("class", "cell"))
-    owned = dealt.filter("owned").select("class", "copies", "vector", "cell", F.lit(True).alias("asks"), F.explode(
-        F.expr("sequence(0L, wide - 1)")).alias("x"), F.expr("pmod(deal, high)").alias("y"))
-    every = dealt.select("class", "copies", "vector", "cell", F.lit(False).alias("asks"), F.expr("pmod(deal, wide)").alias("x"),
-                         F.explode(F.expr("sequence(0L, high - 1)")).alias("y"))
+    owned = dealt.filter("cell = home").select(
+        "class", "copies", "vector", "cell", "home", "visits", F.lit(True).alias("asks"),
+        F.explode(F.expr("sequence(0L, wide - 1)")).alias("x"), F.expr("pmod(deal, high)").alias("y"))
+    every = dealt.select(
+        "class", "copies", "vector", "cell", "home", F.lit(None).cast("binary").alias("visits"), F.lit(False).alias("asks"),
+        F.expr("pmod(deal, wide)").alias("x"), F.explode(F.expr("sequence(0L, high - 1)")).alias("y"))
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
@@ -128,9 +135,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         linked = (units[asks] @ units[~asks].T >= similarity) & (a[:, None] != b)
         links = linked @ copies[~asks]
         some, other = linked.any(axis=1), linked.any(axis=0)
-        of_a, of_b = _local_groups(linked[some][:, other], a[some], b[other])
+        linked = linked[some][:, other]
+        of_a, of_b = _local_groups(linked, a[some], b[other])
+        # A visitor counts its links at home; here it counts those to vectors that do not visit its home.
+        visits = np.frombuffer(b"".join(table.column("visits").drop_null().to_pylist()), np.uint8)
+        visits = np.unpackbits(visits.reshape(len(a), len(visits) // max(1, len(a))), axis=1).astype(bool)
+        back = copies[asks][some] @ (linked & ~visits[some][:, table.column("home").to_numpy()[~asks][other]])
         return pa.table({"class": np.concatenate([a[some], b[other]]), "towards": np.concatenate([of_a, of_b]),
-                         "links": np.concatenate([links[some], np.zeros(other.sum(), np.int64)])})
+                         "links": np.concatenate([links[some], back])})
 
     found = saved(owned.union(every).groupBy("cell", "x", "y").applyInArrow(
         compare, "class long, towards long, links long"), "found")

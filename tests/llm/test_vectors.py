@@ -21,8 +21,18 @@ def table(spark):
     return spark.createDataFrame(data + odd, "vec_id long, embedding array<float>"), rows.astype(float)
 
 
-def test_groups_and_links_match_all_pairs(table):
-    docs, rows = table
+@pytest.fixture(scope="module")
+def drift(spark):
+    """Vectors that turn little by little in one plane, so that every cell border cuts through a dense group."""
+    angles = np.random.default_rng(2).permutation(np.linspace(0, 2.5, 400))
+    rows = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    rows[:20] = rows[20]
+    return spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>"), rows
+
+
+@pytest.mark.parametrize("name, odd", [("table", 6), ("drift", 0)])
+def test_groups_and_links_match_all_pairs(request, name, odd):
+    docs, rows = request.getfixturevalue(name)
     units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
     group = np.arange(len(rows))
@@ -31,10 +41,10 @@ def test_groups_and_links_match_all_pairs(table):
         if (new == group).all():
             break
         group = new
-    got = {r.vec_id: r for r in vectors.near_duplicate_vectors(docs, cell_rows=50, margin=1.0).collect()}
-    assert len(got) == len(rows) + 6
+    got = {r.vec_id: r for r in vectors.near_duplicate_vectors(docs, cell_rows=50).collect()}
+    assert len(got) == len(rows) + odd
     assert [(got[i].n_links, got[i].component_id) for i in range(len(rows))] == list(zip(linked.sum(axis=1) - 1, group))
-    assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 906))
+    assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 900 + odd))
 
 
 def test_exact_search_matches_all_pairs(table):
