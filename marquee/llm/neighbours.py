@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marquee.llm.vectors import of_common_length, unit_rows
 
 _LEAF = 256
+_SLACK = 1e-6  # a rounding error of 1e-16 in a cosine near 1 moves the distance by 1e-8
 
 
 class VantagePointTree:
@@ -61,7 +62,7 @@ class VantagePointTree:
             first = near <= far
             for half, some, bound in ((0, first, None), (1, ~first, None), (1, first, far), (0, ~first, near)):
                 if bound is not None:
-                    some = some & (factor * bound <= _distance(best[who, -1]) + 1e-9)
+                    some = some & (factor * bound <= _distance(best[who, -1]) + _SLACK)
                 visit(halves[half][2], who[some])
 
         visit(self.root, np.arange(len(queries)))

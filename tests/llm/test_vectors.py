@@ -59,6 +59,15 @@ def test_exact_search_matches_all_pairs(table):
         assert mine == list(zip(range(1, 6), best))
 
 
+def test_exact_search_finds_the_smallest_ids_among_many_copies():
+    rng = np.random.default_rng(3)
+    for row in rng.normal(size=(40, 64)):
+        units = np.tile(row / np.linalg.norm(row), (1100, 1))
+        ids = rng.permutation(len(units))
+        found, _ = neighbours.VantagePointTree(units, ids).nearest(units[:3], np.full(3, -1), 5, 1.0)
+        assert found.tolist() == [[0, 1, 2, 3, 4]] * 3
+
+
 def test_no_usable_vector(spark):
     empty = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert vectors.near_duplicate_vectors(empty).collect()[0].kept
