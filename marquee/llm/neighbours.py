@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.vectors import of_common_length, unit_rows
+from marquee.llm.vectors import unit_rows, usable
 
 _LEAF = 256
 _SLACK = 1e-6  # a rounding error of 1e-16 in a cosine near 1 moves the distance by 1e-8
@@ -81,12 +81,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, fac
     Returns (query_id, rank, the id column, score): rank from 1, score the cosine in double
     precision, equal scores by smaller id. Rows are dealt into shards of about
     ``shard_rows`` and queries into blocks of about ``query_rows``; each shard's tree
-    answers each block in a task of its own. Vectors without a direction or of another
-    length than most, and rows without an id, take no part. Rows that share an id are
-    never each other's neighbours.
+    answers each block in a task of its own. Only vectors of one length are neighbours, so
+    each length has its own trees. Vectors without a direction and rows without an id take
+    no part. Rows that share an id are never each other's neighbours.
     """
-    rows = of_common_length(vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
-                                           F.coalesce(is_query, F.lit(False)).alias("asks")).filter("id is not null"))
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
+                          F.coalesce(is_query, F.lit(False)).alias("asks")).filter(F.col("id").isNotNull() & usable(F.col("vector")))
     sizes = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     shards, blocks = max(1, -(-sizes[0] // shard_rows)), max(1, -(-sizes[1] // query_rows))
     dealt = F.xxhash64("id")
@@ -103,7 +103,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, fac
         real = scores > -np.inf
         return pa.table({"query_id": np.repeat(own, real.sum(axis=1)), "id": found[real], "score": scores[real]})
 
-    found = every.union(queries).groupBy("shard", "block").applyInArrow(search, "query_id long, id long, score double")
+    found = (every.union(queries).groupBy("shard", "block", F.size("vector").alias("length"))
+             .applyInArrow(search, "query_id long, id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

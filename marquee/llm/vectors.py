@@ -11,6 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +27,6 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def of_common_length(vectors: DataFrame) -> DataFrame:
-    """The rows whose ``vector`` is usable and has the most frequent length."""
-    vectors = vectors.filter(usable(F.col("vector")))
-    length = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return vectors.filter(F.size("vector") == (length[0] if length else 0))
-
-
 def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A list column as a matrix of doubles with rows of length one."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -53,28 +47,44 @@ def spherical_kmeans(rows: np.ndarray, cells: int, passes: int = 10, seed: int =
     return centres
 
 
-def _assign(vectors: DataFrame, centres: np.ndarray, similarity: float, margin: float) -> DataFrame:
+def _centres(sample: pa.Array, cells: int) -> dict[int, np.ndarray]:
+    """Centres for each length of vector in a sample, which share ``cells`` by their numbers of vectors."""
+    lengths = pc.list_value_length(sample).to_numpy()
+    found = {}
+    for length, count in zip(*np.unique(lengths, return_counts=True)):
+        rows = unit_rows(sample.filter(pa.array(lengths == length)))
+        found[int(length)] = spherical_kmeans(rows, -(-cells * int(count) // len(sample)))
+    return found
+
+
+def _assign(vectors: DataFrame, centres: dict[int, np.ndarray], similarity: float, margin: float) -> DataFrame:
     """Rows (class, copies, vector, cell, home, visits), one for each cell that a vector belongs to or visits.
 
     ``home`` is the cell it belongs to. Its row there has all its cells as bits in ``visits``.
+    Cells hold vectors of one length, which stands above the lower 32 bits of their numbers.
+    A length without centres has one cell.
     """
-    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+    known = {length: (of, np.sqrt(np.maximum(0, 2 - 2 * of @ of.T))) for length, of in centres.items()}
     reach = margin * math.sqrt(2 - 2 * similarity)
 
+    def place(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        middles, apart = known.get(length, (np.zeros((1, length)), np.zeros((1, 1))))
+        near = unit_rows(batch.column("vector")) @ middles.T
+        own = near.argmax(axis=1)
+        # the slack covers rounding, which for centres almost at one place exceeds their distance
+        visits = near.max(axis=1, keepdims=True) - near <= reach * apart[own] + 1e-7
+        rows, cells = np.nonzero(visits)
+        taken = batch.take(pa.array(rows))
+        bits = pa.array([row.tobytes() for row in np.packbits(visits, axis=1)], pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [*taken.columns, pa.array(cells + (length << 32)), pa.array(own[rows] + (length << 32)),
+             bits.take(pa.array(rows, mask=own[rows] != cells))], [*taken.schema.names, "cell", "home", "visits"])
+
     def run(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = unit_rows(batch.column("vector")) @ centres.T
-            own = near.argmax(axis=1)
-            # the slack covers rounding, which for centres almost at one place exceeds their distance
-            visits = near.max(axis=1, keepdims=True) - near <= reach * apart[own] + 1e-7
-            rows, cells = np.nonzero(visits)
-            taken = batch.take(pa.array(rows))
-            bits = pa.array([row.tobytes() for row in np.packbits(visits, axis=1)], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(cells), pa.array(own[rows]), bits.take(pa.array(rows, mask=own[rows] != cells))],
-                [*taken.schema.names, "cell", "home", "visits"])
+            lengths = pc.list_value_length(batch.column("vector")).to_numpy()
+            for length in np.unique(lengths):
+                yield place(batch.filter(pa.array(lengths == length)), int(length))
 
     return vectors.mapInArrow(run, vectors.select("*", F.lit(0).cast("long").alias("cell"), F.lit(0).cast("long").alias("home"),
                                                   F.lit(None).cast("binary").alias("visits")).schema)
@@ -101,13 +111,13 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     The centres are learned from about ``sample_rows`` vectors. With a ``margin`` of 0.5 or
     more, at least one vector of each similar pair visits the other's cell, so that no link
-    is missed; lower values visit fewer cells and miss links. Vectors without a direction (see
-    ``usable``), or of another length than most, have no links. Rows without an id take
-    part but name no group; each row that repeats an id gets a row.
+    is missed; lower values visit fewer cells and miss links. Only vectors of one length are
+    similar, and those without a direction (see ``usable``) have no links. Rows without an id
+    take part but name no group; each row that repeats an id gets a row.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    rows = rows.withColumn("class", F.xxhash64("vector"))
-    classes = saved(of_common_length(rows).groupBy("class")
+    rows = rows.withColumn("class", F.when(usable(F.col("vector")), F.xxhash64("vector")))
+    classes = saved(rows.filter("class is not null").groupBy("class")
                     .agg(F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")), "vectors")
     count = classes.count()
     if not count:
@@ -115,7 +125,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     sample = classes.filter(F.expr("pmod(class, 1000000)") < 1_000_000 * min(1.0, sample_rows / count)).select("vector").toArrow()
     sample = sample if len(sample) else classes.select("vector").limit(1).toArrow()
-    centres = spherical_kmeans(unit_rows(sample.column(0)), min(most_cells, -(-count // cell_rows)))
+    centres = _centres(sample.column(0).combine_chunks(), min(most_cells, -(-count // cell_rows)))
     placed = saved(_assign(classes, centres, similarity, margin), "cells")
     blocks = placed.groupBy("cell").agg(F.ceil(F.count_if(F.expr("cell = home")) / _BLOCK).alias("high"),
                                         F.ceil(F.count(F.lit(1)) / _BLOCK).alias("wide")).filter("high > 0")
@@ -140,7 +150,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         # A visitor counts its links at home; here it counts those to vectors that do not visit its home.
         visits = np.frombuffer(b"".join(table.column("visits").drop_null().to_pylist()), np.uint8)
         visits = np.unpackbits(visits.reshape(len(a), len(visits) // max(1, len(a))), axis=1).astype(bool)
-        back = copies[asks][some] @ (linked & ~visits[some][:, table.column("home").to_numpy()[~asks][other]])
+        homes = table.column("home").to_numpy()[~asks][other] & 0xFFFFFFFF
+        back = copies[asks][some] @ (linked & ~visits[some][:, homes])
         return pa.table({"class": np.concatenate([a[some], b[other]]), "towards": np.concatenate([of_a, of_b]),
                          "links": np.concatenate([links[some], back])})
 

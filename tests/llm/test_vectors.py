@@ -68,6 +68,15 @@ def test_exact_search_finds_the_smallest_ids_among_many_copies():
         assert found.tolist() == [[0, 1, 2, 3, 4]] * 3
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [[1.0, 0.0], [2.0, 0.0], [1.0, 0.0, 0.0], [1.0, 0.0, 0.0], [3.0, 0.0, 0.0], [1.0, 0.0, None], [0.0, 1.0]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    groups = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(docs).collect()}
+    assert groups == {0: (1, 0), 1: (1, 0), 2: (2, 2), 3: (2, 2), 4: (2, 2), 5: (0, 5), 6: (0, 6)}
+    nearest = neighbours.nearest_neighbours(docs, F.lit(True), count=1).collect()
+    assert {r.query_id: r.vec_id for r in nearest} == {0: 1, 1: 0, 2: 3, 3: 2, 4: 2, 6: 0}
+
+
 def test_no_usable_vector(spark):
     empty = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert vectors.near_duplicate_vectors(empty).collect()[0].kept
