@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 _MARK = r"(</?s>|\[/?INST\]|\[/?ROLE\]|\[TEXT\])"
 _CLOSE = r"</s>|\[/INST\]|\[/ROLE\]"
 _ESCAPABLE = r"([<\[])(\\*)(/?s>|/?INST\]|/?ROLE\]|TEXT\])"
+_PIECE = 4096  # characters
 _ESCAPED = r"([<\[])\\(\\*)(/?s>|/?INST\]|/?ROLE\]|TEXT\])"
 
 
@@ -86,6 +87,17 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
                     trained.alias("loss_spans")))
 
 
-def loss_text(turns: Column) -> Column:
-    """What a model is trained to write, from parsed turns: each assistant text, nothing between."""
-    return F.array_join(F.transform(F.filter(turns, lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
+def loss_text(formatted: Column, spans: Column) -> Column:
+    """What a model is trained to write: the text in each of ``spans``, without escapes, nothing between.
+
+    Spans are cut out of pieces of the text, because Spark counts characters from the start of a string.
+    """
+    def cut(pieces: Column, span: Column) -> Column:
+        start, length = span["start"].cast("int"), span["length"].cast("int")
+        skip = start % _PIECE
+        near = F.slice(pieces, ((start - skip) / _PIECE).cast("int") + 1, ((skip + length) / _PIECE).cast("int") + 1)
+        return _unescape(F.array_join(near, "").substr(skip + 1, length))
+
+    # an array of one element, so that the text is cut into pieces once and not for each span
+    whole = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0)))
+    return F.transform(whole, lambda pieces: F.array_join(F.transform(spans, lambda span: cut(pieces, span)), ""))[0]

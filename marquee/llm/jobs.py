@@ -52,9 +52,9 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
-    """Digests of what a parser reads back from each formatted conversation."""
+    """Digests of what a parser reads back from each formatted conversation, and of the text under its loss mask."""
     back = chat.format_conversations(turns).withColumn("turns", chat.parse(F.col("formatted")))
-    loss = chat.loss_text(F.col("turns"))
+    loss = chat.loss_text(F.col("formatted"), F.col("loss_spans"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
