@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (byte_pairs, chat, language, lines, near_text, neighbours, packing, quality, secrets,
-                         vectors)
+from marquee.llm import (byte_pairs, chat, infilling, language, lines, near_text, neighbours, packing, quality,
+                         secrets, vectors)
 from marquee.sources.tables import table_path
 
 
@@ -106,3 +106,10 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of vectors that point the same way."""
     return vectors.near_duplicate_vectors(table(spark, base_dir, "embeddings"))
+
+
+def infilled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of each document rearranged for filling in its middle, and of the text rebuilt from that."""
+    docs = infilling.fill_in_middle(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))

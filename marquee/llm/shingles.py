@@ -16,8 +16,8 @@ _BLOCK_BYTES = 1 << 22
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -46,13 +46,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(flat: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE,
+                fold: np.ndarray = _FOLD) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word, and n + 1 offsets that say which words each text has.
 
+    ``between`` marks the bytes that part words, ``fold`` gives the byte each one counts as.
     A word's hash is a polynomial of its bytes, read off two prefix sums; long inputs
     are summed in blocks that end between words where possible.
     """
-    space = _SPACE[flat]
+    space = between[flat]
     edge = np.ones(len(flat) + 1, dtype=bool)  # a word never crosses from one text to the next
     edge[1:-1] = space[1:] != space[:-1]
     edge[offsets] = True
@@ -70,7 +72,7 @@ def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     while first < len(starts):
         origin = starts[first]
         last = max(first + 1, int(np.searchsorted(ends, origin + 2 * size, "right")))
-        chunk = _FOLD[flat[origin:ends[last - 1]]].astype(np.uint64) + np.uint64(1)
+        chunk = fold[flat[origin:ends[last - 1]]].astype(np.uint64) + np.uint64(1)
         sums = np.zeros(len(chunk) + 1, np.uint64)
         np.cumsum(chunk * powers[:len(chunk)], out=sums[1:])
         s, e = starts[first:last] - origin, ends[first:last] - origin
