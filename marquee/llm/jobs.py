@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (byte_pairs, chat, infilling, language, lines, near_text, neighbours, packing, quality,
-                         secrets, vectors)
+from marquee.llm import (byte_pairs, chat, infilling, language, lines, near_text, neighbours, packing, passages,
+                         quality, secrets, vectors)
 from marquee.sources.tables import table_path
 
 
@@ -113,3 +113,9 @@ def infilled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = infilling.fill_in_middle(table(spark, base_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
                        F.sha2(infilling.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document stand in an earlier one, and a digest of those that stay."""
+    kept = passages.drop_repeated_passages(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
