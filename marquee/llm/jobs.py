@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (byte_pairs, chat, infilling, language, lines, near_text, neighbours, packing, passages,
-                         quality, secrets, vectors)
+                         quality, ranking, secrets, vectors)
 from marquee.sources.tables import table_path
 
 
@@ -119,3 +119,8 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
     """How many words of each document stand in an earlier one, and a digest of those that stay."""
     kept = passages.drop_repeated_passages(table(spark, base_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return ranking.search(ranking.build_index(table(spark, base_dir, "documents")), table(spark, base_dir, "benchmark"))
