@@ -30,7 +30,7 @@ from marquee.llm.frames import blocks, map_texts, saved
 from marquee.llm.shingles import text_bytes, word_hashes
 
 _BLOCK = 64  # postings
-_SHARD_BYTES = 1 << 24  # text of a shard; a longer document stands alone
+_SHARD_BYTES = 1 << 23  # text of a shard; a longer document stands alone
 _QUERIES = 200  # searched together in one task
 
 _BETWEEN = np.ones(256, dtype=bool)  # terms are made of ASCII letters and digits and everything beyond ASCII

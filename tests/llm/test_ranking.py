@@ -47,7 +47,7 @@ def rows():
     return docs, queries + [(50, None), (51, "nothing_has_this"), (52, docs[5][1]), (53, "w0"), (54, "w0 w0 W0 w1")]
 
 
-@pytest.mark.parametrize("queries_at_once, shard, k", [(200, 1 << 24, 10), (7, 20_000, 3)])
+@pytest.mark.parametrize("queries_at_once, shard, k", [(200, 1 << 23, 10), (7, 20_000, 3)])
 def test_the_best_documents_are_those_of_scoring_all(spark, monkeypatch, rows, queries_at_once, shard, k):
     monkeypatch.setattr(ranking, "_QUERIES", queries_at_once)
     monkeypatch.setattr(ranking, "_SHARD_BYTES", shard)
