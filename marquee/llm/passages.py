@@ -30,6 +30,7 @@ from marquee.llm.shingles import distinct, mix, text_bytes, word_hashes
 
 _GRAM = 8  # words of an anchor
 _SHARD = 10_000  # windows, and pieces, that a shard holds on average
+_PARTS = 64  # of a group of equal texts
 _AS_IS = np.arange(256, dtype=np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -175,8 +176,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("key", F.md5("text"))
     known = saved(_anchored(source.filter("id is not null"), window).filter(F.size("anchors") > 0), "anchors")
-    leads = saved(known.groupBy("key").agg(F.min("id").alias("lead")), "leads")
-    led = known.join(leads, "key")
+    # A text that very many documents are copies of is looked up in parts, so that no task gets all of them.
+    known = known.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(_PARTS)))
+    parts = known.groupBy("key", "part").agg(F.min("id").alias("lead"))
+    leads = saved(parts.drop("lead").join(parts.groupBy("key").agg(F.min("lead").alias("lead")), "key"), "leads")
+    led = known.join(leads, ["key", "part"])
 
     text = F.xxhash64("key")
     repeated = saved(known.select(text.alias("text"), F.explode("anchors").alias("anchor")).groupBy("anchor")
