@@ -27,7 +27,7 @@ OCCUPATION_FILE = "occupation.txt"
 
 # Whole-field patterns (\z: no trailing line terminator may slip through).
 INTEGER = r"^[ \t]*(-?[0-9]+)[ \t]*\z"
-DECIMAL = r"^[ \t]*(-?[0-9]+(?:\.[0-9]+)?)[ \t]*\z"
+DECIMAL = r"^[ \t]*(-?[0-9]+(?:\.[0-9]*)?)[ \t]*\z"
 
 LINE_COLUMNS = ["path", "line_no"]
 

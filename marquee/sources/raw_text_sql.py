@@ -7,7 +7,7 @@ every comma, and its numeric fields must match the patterns below in full
 
 _FIELDS = r"""string_split(regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', ''), ',')"""
 _INT = r"'[ \t]*-?[0-9]+[ \t]*'"
-_DEC = r"'[ \t]*-?[0-9]+(\.[0-9]+)?[ \t]*'"
+_DEC = r"'[ \t]*-?[0-9]+(\.[0-9]*)?[ \t]*'"
 
 
 def _num(i: int, pattern: str, type_name: str) -> str:
