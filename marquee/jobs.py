@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import approx as a
 from marquee.plans import commerce as c
+from marquee.plans import customers as cus
 from marquee.plans import models as m
 from marquee.plans import quality as q
 from marquee.plans import ratings as r
 from marquee.plans import reports as rep
 from marquee.plans import similarity as sim
+from marquee.plans.current_ratings import merge_all_drops
+from marquee.plans.forecast import category_revenue_forecast as forecast
+from marquee.plans.segments import genre_profiles, segments
 from marquee.sources import raw_text as raw
 from marquee.sources.storage import materialize, new_run_dir
 from marquee.sources.tables import Tables
@@ -466,3 +470,30 @@ def review_response_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return c.category_seasonality(t.order_lines, t.purchases, t.products)
+
+
+# ---------------------------------------------------------------- customers, forecasts and segments
+
+def customer_value_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cus.customer_value_scores(subscriber_spend(spark, base_dir))
+
+
+def buyer_country_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cus.buyer_country_cleanup(Tables(spark, base_dir).buyers)
+
+
+def category_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue from September 2024 to August 2025, forecast from the months before."""
+    return forecast(materialize(category_revenue_by_month(spark, base_dir), new_run_dir(spark, "monthly-revenue")))
+
+
+def rater_taste_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return segments(materialize(genre_profiles(t.ratings, t.movies), new_run_dir(spark, "profiles")))
+
+
+# ---------------------------------------------------------------- tables kept up to date
+
+def ratings_drop_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take in every drop of the raw lines one after another, in a new table of current ratings."""
+    return merge_all_drops(spark, Tables(spark, base_dir).raw_lines, new_run_dir(spark, "current-ratings")).ratings.read()

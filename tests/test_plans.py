@@ -17,8 +17,10 @@ from marquee.sources.tables import Tables
 PYTHON_BY_DESIGN = {
     "approx_top_movies": "Misra-Gries summaries",
     "similar_movies": "blocked matrix product",
+    "buyer_country_cleanup": "accents, on distinct spellings only",
 }
-EAGER = {"rating_prediction_model", "movie_recommendations", "similar_movies"}
+EAGER = {"rating_prediction_model", "movie_recommendations", "similar_movies", "customer_value_scores", "ratings_drop_merge",
+         "category_revenue_forecast", "rater_taste_segments"}
 
 
 def _plan(df) -> str:
