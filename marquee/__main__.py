@@ -2,9 +2,11 @@
 
     python -m marquee JOB BASE_DIR OUTPUT [--format parquet|csv|json] [--mode errorifexists|overwrite]
     python -m marquee load_files FILES_DIR TABLES_DIR
+    python -m marquee merge_drop FILES_DIR RATINGS_DIR
     python -m marquee --list
 
 ``load_files`` turns the text files and exports of a drop into the tables that the jobs read.
+``merge_drop`` takes a drop's rating files into the table of current ratings under RATINGS_DIR.
 
 Typically launched with spark-submit, which supplies the master and settings;
 the job's result is written by Spark, never collected to the driver.
@@ -19,7 +21,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from marquee import jobs
-from marquee.sources.files import load_files
+from marquee.plans.current_ratings import CurrentRatings
+from marquee.sources.files import load_files, table_rows
+from marquee.sources.raw_text import RATING_FILES, read_text_lines
+
+COMMANDS = ("load_files", "merge_drop")
 
 
 def job_names() -> list[str]:
@@ -40,11 +46,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.base_dir and args.output):
         parser.error("JOB, BASE_DIR and OUTPUT are required")
-    if args.job != "load_files" and args.job not in job_names():
+    if args.job not in COMMANDS and args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"marquee {args.job}").getOrCreate()
     if args.job == "load_files":
-        load_files(spark, args.base_dir, args.output).show(truncate=False)
+        table_rows(load_files(spark, args.base_dir, args.output)).show(truncate=False)
+        return 0
+    if args.job == "merge_drop":
+        CurrentRatings(spark, args.output).merge_drop(read_text_lines(spark, [f"{args.base_dir}/{name}" for name in RATING_FILES]))
         return 0
     result = getattr(jobs, args.job)(spark, args.base_dir)
     writer = result.write.mode(args.mode)

@@ -362,12 +362,12 @@ def genre_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.genre_rating_report(genre_rating_stats(spark, base_dir))
 
 
-def gender_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rep.gender_report(movie_rating_by_gender(spark, base_dir))
+def gender_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.gender_rating_report(movie_rating_by_gender(spark, base_dir))
 
 
-def occupation_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rep.occupation_report(occupation_rating_stats(spark, base_dir))
+def occupation_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.occupation_rating_report(occupation_rating_stats(spark, base_dir))
 
 
 def yearly_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -472,6 +472,15 @@ def category_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.category_seasonality(t.order_lines, t.purchases, t.products)
 
 
+def sales_fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return c.sales_fact_table(t.order_lines, t.purchases, t.buyers, t.products)
+
+
+def movie_average_before_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.movie_average_before_rating(Tables(spark, base_dir).ratings)
+
+
 # ---------------------------------------------------------------- customers, forecasts and segments
 
 def customer_value_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ a key holding a large share of the rows into one task, so the work is split:
    session of a linked chunk, which inherits the previous chunk's last session
    start.
 
+An event may also last for a while; the next one then follows its end. Such an event must
+lie inside one chunk, or be cut at the chunk's borders.
+
 The result equals one sorted pass over each key's whole timeline.
 """
 
@@ -26,10 +29,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _local_sessions(df: DataFrame, key: str, ts: str, gap: int) -> DataFrame:
+def _local_sessions(df: DataFrame, key: str, ts: str, end: str, gap: int) -> DataFrame:
     """Session start of each row within its (key, _chunk) slice."""
     w = Window.partitionBy(key, "_chunk").orderBy(ts)
-    prev = F.lag(ts).over(w)
+    prev = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(prev.isNull() | ((F.col(ts) - prev) > gap), F.col(ts))
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     return (df.withColumn("_opens", opens)
@@ -38,15 +41,16 @@ def _local_sessions(df: DataFrame, key: str, ts: str, gap: int) -> DataFrame:
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap: int, name: str = "session_start",
-               chunk: int = 30 * 86400) -> DataFrame:
+               chunk: int = 30 * 86400, end: str | None = None) -> DataFrame:
     """Label each row with the start (smallest ``ts``) of its session.
 
     ``ts`` must be an integer time; ``chunk`` is the width of the slices a key's
-    timeline is cut into (any positive width gives the same result).
+    timeline is cut into (any positive width gives the same result). ``end`` names the time
+    at which a lasting event ends.
     """
-    local = _local_sessions(df.withColumn("_chunk", F.floor(F.col(ts) / chunk)), key, ts, gap)
+    local = _local_sessions(df.withColumn("_chunk", F.floor(F.col(ts) / chunk)), key, ts, end or ts, gap)
     summary = local.groupBy(key, "_chunk").agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+        F.min(ts).alias("_first"), F.max(end or ts).alias("_last"),
         F.max("_local").alias("_last_local"))
     w = Window.partitionBy(key).orderBy("_chunk")
     linked = (F.col("_first") - F.lag("_last").over(w)) <= gap

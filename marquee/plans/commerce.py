@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import exact_sum, line_revenue, money, valid_score
-from marquee.operators.aggregate import count_by, dense_histogram, distinct_count, global_mean, sum_by
+from marquee.operators.aggregate import count_by, dense_histogram, distinct_count, global_mean, one_row_per_key, sum_by
 from marquee.operators.combine import combine_rows
 from marquee.operators.cooccurrence import pair_counts
 from marquee.operators.filters import drop_invalid, filter_year
@@ -526,6 +526,24 @@ def frequent_category_sets(order_lines: DataFrame, products: DataFrame,
             .orderBy(F.col("orders").desc(), "categories"))
 
 
+# ---------------------------------------------------------------- denormalised facts
+
+def sales_fact_table(order_lines: DataFrame, purchases: DataFrame, buyers: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order item with the attributes of its order, customer and product.
+
+    Each attribute comes from one row per key, so no item multiplies: the latest purchases
+    row of an order, and of a customer the row with the greatest country and subscriber.
+    Unknown keys leave their attributes null. Write it partitioned by year.
+    """
+    order = one_row_per_key(purchases.filter("order_id is not null"), "order_id", [TS, "order_status", "customer_trx_id"])
+    buyer = one_row_per_key(buyers, "customer_trx_id", ["customer_country", "subscriber_id"])
+    return (order_lines.join(order, "order_id", "left").join(buyer, "customer_trx_id", "left")
+            .join(products.select("product_id", "product_category_name"), "product_id", "left")
+            .withColumn("line_revenue", F.col("price") + F.col("freight_value")).withColumn("year", F.year(TS))
+            .select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value", "line_revenue", TS, "year",
+                    "order_status", "customer_trx_id", "subscriber_id", "customer_country", "product_category_name"))
+
+
 # ---------------------------------------------------------------- load checks
 
 def purchases_table_profile(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -534,11 +552,9 @@ def purchases_table_profile(purchases: DataFrame, buyers: DataFrame) -> DataFram
     whole = purchases.groupBy(*purchases.columns).agg(F.count(F.lit(1)).alias("_copies"))
     row_figures = whole.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("total_rows"),
-        F.sum(F.when(F.col("order_id").isNull(), F.col("_copies")).otherwise(0)).cast("long")
-        .alias("null_order_ids"),
-        (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-        F.sum(F.when(F.col(TS).isNull(), F.col("_copies")).otherwise(0)).cast("long")
-        .alias("null_timestamps"),
+        F.coalesce(F.sum(F.when(F.col("order_id").isNull(), F.col("_copies"))), F.lit(0)).cast("long").alias("null_order_ids"),
+        F.coalesce(F.sum("_copies") - F.count(F.lit(1)), F.lit(0)).cast("long").alias("repeated_rows"),
+        F.coalesce(F.sum(F.when(F.col(TS).isNull(), F.col("_copies"))), F.lit(0)).cast("long").alias("null_timestamps"),
         F.min(TS).alias("min_purchase_at"),
         F.max(TS).alias("max_purchase_at"))
     distinct_ids = (purchases.filter(F.col("order_id").isNotNull()).select("order_id").distinct()

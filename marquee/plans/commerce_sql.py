@@ -321,3 +321,18 @@ SELECT product_category_name, month, CAST(r AS DOUBLE) AS revenue,
             THEN CAST(r AS DOUBLE) / CAST(sum(r) OVER (PARTITION BY product_category_name) AS DOUBLE) END AS share
 FROM r
 """
+
+SALES_FACT_TABLE = """
+WITH orders_once AS (
+  SELECT * FROM purchases WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_purchase_timestamp DESC NULLS LAST, order_status DESC NULLS LAST,
+                             customer_trx_id DESC NULLS LAST) = 1),
+buyers_once AS (
+  SELECT * FROM buyers
+  QUALIFY row_number() OVER (PARTITION BY customer_trx_id ORDER BY customer_country DESC NULLS LAST, subscriber_id DESC NULLS LAST) = 1)
+SELECT l.order_id, l.order_item_id, l.product_id, l.seller_id, l.price, l.freight_value, l.price + l.freight_value AS line_revenue,
+  o.order_purchase_timestamp, year(o.order_purchase_timestamp) AS year, o.order_status, o.customer_trx_id, b.subscriber_id,
+  b.customer_country, p.product_category_name
+FROM order_lines l LEFT JOIN orders_once o USING (order_id) LEFT JOIN buyers_once b ON b.customer_trx_id = o.customer_trx_id
+LEFT JOIN products p ON p.product_id = l.product_id
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions.expressions import epoch_year, is_half_star
 from marquee.operators.combine import combine_rows
 from marquee.operators.joins import join_hot_key
+from marquee.operators.running import totals_before
 from marquee.operators.sessions import sessionize
 from marquee.plans.ratings import movie_dimension, user_dimension
 
@@ -95,6 +96,17 @@ def user_rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
         F.count_distinct("movie_id").alias("distinct_movies")))
 
 
+def movie_average_before_rating(ratings: DataFrame) -> DataFrame:
+    """Each ratings row with the number and mean of its movie's ratings before that second.
+
+    A training feature that knows nothing of the future: ratings of the same second do not
+    count for each other. The mean is null for a movie's first ratings.
+    """
+    return totals_before(ratings, "movie_id", "rated_at", "rating").select(
+        "user_id", "movie_id", "rating", "rated_at", "shard", F.col("rows_before").alias("earlier_ratings"),
+        F.when(F.col("rows_before") > 0, F.col("sum_before") / F.col("rows_before")).alias("earlier_avg"))
+
+
 def shared_titles(movies: DataFrame) -> DataFrame:
     """Titles carried by two or more distinct movie ids."""
     return (movies.groupBy("title").agg(
@@ -111,13 +123,12 @@ def rating_table_profile(ratings: DataFrame) -> DataFrame:
         F.count(F.when(F.col("shard") == 2, 1)).alias("_s2"))
     line_figures = lines.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
-        (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-        F.sum(F.when(~is_half_star("rating"), F.col("_n")).otherwise(0)).cast("long")
-        .alias("invalid_ratings"),
+        F.coalesce(F.sum("_n") - F.count(F.lit(1)), F.lit(0)).cast("long").alias("repeated_rows"),
+        F.coalesce(F.sum(F.when(~is_half_star("rating"), F.col("_n"))), F.lit(0)).cast("long").alias("invalid_ratings"),
         F.min("rated_at").alias("min_rated_at"),
         F.max("rated_at").alias("max_rated_at"),
-        F.sum("_s1").cast("long").alias("shard_1_rows"),
-        F.sum("_s2").cast("long").alias("shard_2_rows"))
+        F.coalesce(F.sum("_s1"), F.lit(0)).cast("long").alias("shard_1_rows"),
+        F.coalesce(F.sum("_s2"), F.lit(0)).cast("long").alias("shard_2_rows"))
     users = ratings.select("user_id").distinct().agg(F.count(F.lit(1)).alias("distinct_users"))
     movies = ratings.select("movie_id").distinct().agg(F.count(F.lit(1)).alias("distinct_movies"))
     return combine_rows(line_figures, users, movies).select(

@@ -85,3 +85,9 @@ FROM ratings r LEFT JOIN u ON u.user_id = r.user_id
 LEFT JOIN o ON o.occupation_id = u.occupation_id
 LEFT JOIN m ON m.movie_id = r.movie_id
 """
+
+MOVIE_AVERAGE_BEFORE_RATING = """
+SELECT user_id, movie_id, rating, rated_at, shard, count(*) OVER earlier AS earlier_ratings, avg(rating) OVER earlier AS earlier_avg
+FROM ratings
+WINDOW earlier AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

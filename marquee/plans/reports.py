@@ -80,12 +80,12 @@ def genre_rating_report(stats: DataFrame) -> DataFrame:
     return report_lines(stats, "genre_rating_stats", [F.col("genre").asc()])
 
 
-def gender_report(by_gender: DataFrame) -> DataFrame:
+def gender_rating_report(by_gender: DataFrame) -> DataFrame:
     """Lines of per-movie means of male and female raters, by movie id."""
     return report_lines(by_gender, "movie_rating_by_gender", [F.col("movie_id").asc()])
 
 
-def occupation_report(stats: DataFrame) -> DataFrame:
+def occupation_rating_report(stats: DataFrame) -> DataFrame:
     """Lines of per-occupation count and mean, by occupation."""
     return report_lines(stats, "occupation_rating_stats", [F.col("occupation").asc()])
 

@@ -42,13 +42,13 @@ SELECT row_number() OVER (ORDER BY genre)::BIGINT AS position,
 FROM ({GENRE_RATING_STATS})
 """
 
-GENDER_REPORT = f"""
+GENDER_RATING_REPORT = f"""
 SELECT row_number() OVER (ORDER BY movie_id)::BIGINT AS position,
        title || ' - Male_Avg: ' || printf('%.2f', male_avg) || ', Female_Avg: ' || printf('%.2f', female_avg) AS line
 FROM ({MOVIE_RATING_BY_GENDER})
 """
 
-OCCUPATION_REPORT = f"""
+OCCUPATION_RATING_REPORT = f"""
 SELECT row_number() OVER (ORDER BY occupation)::BIGINT AS position,
        occupation || ' - TotalRatings: ' || total_ratings || ', AverageRating: ' || printf('%.2f', avg_rating) AS line
 FROM ({OCCUPATION_RATING_STATS})

@@ -25,8 +25,12 @@ CATALOG_SCHEMA = T.StructType([
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";",
                    schema: T.StructType | None = None, **options: str) -> DataFrame:
-    """A header-first delimited export as a DataFrame (types inferred unless given)."""
-    reader = spark.read.option("header", "true").option("sep", sep)
+    """A header-first delimited export as a DataFrame (types inferred unless given).
+
+    Texts may hold line breaks. A file with such texts cannot be split, so each file is
+    read by one task: a large export should come as a folder of several files.
+    """
+    reader = spark.read.option("header", "true").option("sep", sep).option("multiLine", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
     if schema is not None:

@@ -54,18 +54,26 @@ class MergedTable:
         (self.spark.createDataFrame(runs, "run string, level int").coalesce(1)
          .write.mode("errorifexists").parquet(f"{self.path}/versions/number={number}"))
 
-    def merge(self, rows: DataFrame) -> None:
-        """Add rows to the table; only these are read, unless enough runs have gathered to be folded."""
-        number, runs = self._latest()
+    def merge(self, rows: DataFrame, number: int | None = None) -> None:
+        """Add rows to the table; only these are read, unless enough runs have gathered to be folded.
+
+        With ``number``, this is the merge that makes the version of that number, counted from
+        1, and does nothing if the table is as far already. A numbered sequence of merges thus
+        counts each one once however often it is started again, even if the rule adds up rows.
+        """
+        latest, runs = self._latest()
+        if number is not None and number <= latest:
+            return
+        number = latest + 1 if number is None else number
         runs.append((self._written(rows), 0))
         level = 0
         while len(full := [run for run, at in runs if at == level]) >= self.fanout:
             runs = [(run, at) for run, at in runs if at != level] + [(self._written(self._union(full)), level + 1)]
             level += 1
-        self._commit(number + 1, runs)
+        self._commit(number, runs)
 
     def compact(self) -> None:
-        """Fold all runs into one, so that readers need not."""
+        """Fold all runs into one, so that readers need not. Not for numbered merges."""
         number, runs = self._latest()
         if len(runs) > 1:
             self._commit(number + 1, [(self._written(self._union([run for run, _ in runs])), max(at for _, at in runs))])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 
 from marquee.sources import delimited
-from marquee.sources.tables import PURCHASES, read_table
+from marquee.sources.files import EXPORTS, filled_values, load_files, table_rows
+from marquee.sources.tables import PURCHASES, SCHEMAS, Tables, read_table
 
 
 def test_declared_schema_round_trip(spark, data_root):
@@ -83,7 +85,6 @@ def test_quoted_movie_titles_keep_their_commas_when_asked(spark):
 
 def test_analyses_agree_over_exports_and_parquet(spark, data_root):
     from marquee.plans import commerce
-    from marquee.sources.tables import SCHEMAS, Tables
 
     base = os.path.join(data_root, "odd")
     t = Tables(spark, base)
@@ -117,8 +118,6 @@ def test_command_line_runs_a_job_and_writes_it(spark, data_root):
 
 def test_files_become_tables_that_jobs_read(spark):
     from marquee import jobs
-    from marquee.sources.files import EXPORTS, load_files
-    from marquee.sources.tables import SCHEMAS
 
     folder = tempfile.mkdtemp(prefix="files-")
     # Made-up files: one rating in both shards, a header line and one bad line in each of two files.
@@ -131,9 +130,23 @@ def test_files_become_tables_that_jobs_read(spark):
         with open(os.path.join(folder, name), "w") as f:
             f.write(text)
     out = os.path.join(folder, "tables")
-    rows = {r.table_name: r.rows for r in load_files(spark, folder, out).collect()}
+    tables = load_files(spark, folder, out)
+    rows = {r.table_name: r.rows for r in table_rows(tables).collect()}
     assert rows == {"ratings": 3, "movies": 1, "users": 2, "occupations": 1, "quarantine": 2, "buyers": 0,
                     "purchases": 0, "order_lines": 0, "products": 0, "reviews": 1}
     stats = jobs.movie_rating_stats(spark, out).collect()
     assert [(r.movie_id, r.title, r.total_ratings) for r in stats] == [(10, "Alpha", 3)]
     assert abs(stats[0].avg_rating - 11 / 3) < 1e-12
+
+
+def test_texts_with_line_breaks_quotes_and_delimiters_come_back_unchanged(spark, tmp_path):
+    bits = ["a", " ", ";", '"', "\\", "\n", "\r", "\t", "é", ""]
+    texts = sorted({"".join(p) for p in itertools.product(bits, repeat=3)})
+    rows = [(text, text[::-1]) for text in texts if text]
+    table = spark.createDataFrame(rows, SCHEMAS["products"])
+    delimited.write_delimited(table.repartition(3), f"{tmp_path}/products.csv")
+    loaded = delimited.read_exports(spark, {"products": f"{tmp_path}/products.csv"}, schemas=SCHEMAS)
+    assert sorted(tuple(r) for r in loaded["products"].collect()) == sorted(rows)
+    odd = spark.createDataFrame([("x", None), ("", ""), (" ", None)], SCHEMAS["products"])
+    assert [tuple(r) for r in filled_values({"products": odd, "none": odd.limit(0)}).collect()] == [
+        ("products", "product_id", 3, 2), ("products", "product_category_name", 3, 0), ("none", "product_id", 0, 0), ("none", "product_category_name", 0, 0)]
