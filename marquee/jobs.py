@@ -487,6 +487,11 @@ def customer_value_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return cus.customer_value_scores(subscriber_spend(spark, base_dir))
 
 
+def category_purchase_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return cus.category_purchase_sequences(t.buyers, t.purchases, t.order_lines, t.products)
+
+
 def buyer_country_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
     return cus.buyer_country_cleanup(Tables(spark, base_dir).buyers)
 

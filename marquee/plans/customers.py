@@ -1,13 +1,16 @@
-"""Customers: how valuable they are, and which country their records name."""
+"""Customers: how valuable they are, what they buy next, and which country their records name."""
 
 from __future__ import annotations
 
+import math
 import unicodedata
 
 import pandas as pd
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import join_chain
 from marquee.operators.ranks import rows_below
 from marquee.sources.storage import materialize, new_run_dir
 
@@ -33,6 +36,35 @@ def customer_value_scores(spend: DataFrame) -> DataFrame:
                          "recency_score", "frequency_score", F.col("monetary_score").alias("revenue_score"))
 
 
+def category_purchase_sequences(buyers: DataFrame, purchases: DataFrame, order_lines: DataFrame, products: DataFrame,
+                                share: float = 0.005) -> DataFrame:
+    """Categories that customers buy one after another, followed by at least ``share`` of the customers and by two.
+
+    ``categories`` are bought in this order, each strictly later than the one before, with
+    anything in between. ``next_share`` is the share of those who got as far as the last but
+    one and went on to the last. Rows without a customer, time or category do not count, and
+    repeated rows change nothing. One customer's purchases must fit into one row.
+    """
+    bought = join_chain(buyers.select("customer_trx_id", "subscriber_id").filter("subscriber_id is not null"), [
+        (purchases.select("customer_trx_id", "order_id", F.col("order_purchase_timestamp").alias("at")).filter("at is not null"), "customer_trx_id"),
+        (order_lines.select("order_id", "product_id"), "order_id"),
+        (products.filter("product_category_name is not null"), "product_id")])
+    baskets = bought.groupBy("subscriber_id", "at").agg(F.collect_set("product_category_name").alias("basket"))
+    histories = materialize(baskets.groupBy("subscriber_id").agg(F.array_sort(F.collect_list(F.struct("at", "basket"))).alias("history"))
+                            .select(F.col("history.basket").alias("sequence")), new_run_dir(buyers.sparkSession, "histories"))
+    customers = histories.count()
+    least = max(2, math.ceil(round(share * customers, 6)))
+    # Half a customer less, so that rounding in the miner cannot raise the bar.
+    miner = PrefixSpan(minSupport=(least - 0.5) / max(customers, least), maxPatternLength=2**31 - 1)
+    found = (miner.findFrequentSequentialPatterns(histories).filter(F.forall("sequence", lambda basket: F.size(basket) == 1))
+             .select(F.flatten("sequence").alias("categories"), F.col("freq").alias("customers")))
+    found = materialize(found, new_run_dir(buyers.sparkSession, "sequences"))
+    started = found.select(F.col("categories").alias("start"), F.col("customers").alias("started"))
+    return (found.withColumn("length", F.size("categories")).filter("length > 1")
+            .withColumn("start", F.slice("categories", F.lit(1), F.col("length") - 1)).join(started, "start")
+            .select("categories", "length", "customers", (F.col("customers") / F.col("started")).alias("next_share")))
+
+
 def plain_name(name: str) -> str:
     """A name without white space at its ends, accents and capitals."""
     return "".join(c for c in unicodedata.normalize("NFD", name.strip()) if unicodedata.category(c) != "Mn").lower()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.operators.ranks import rows_below
-from marquee.plans.customers import buyer_country_cleanup, customer_value_scores, plain_name
+from marquee.plans.customers import buyer_country_cleanup, category_purchase_sequences, customer_value_scores, plain_name
+from marquee.sources.tables import BUYERS, ORDER_LINES, PRODUCTS, PURCHASES
 
 
 def test_scores_count_the_customers_who_are_worse(spark):
@@ -67,3 +68,41 @@ def test_changed_spellings_keep_their_country(spark, data_root):
     assert all(found[s] == found[t] for s, t in changed)
     groups = Counter(plain_name(s) for s in known)
     assert len({found[s] for s in known}) == len(groups)
+
+
+def test_sequences_are_those_of_trying_all(spark):
+    rng = random.Random(5)
+    day = dt.datetime(2024, 1, 1)
+    products = [("pa", "a"), ("pb", "b"), ("pc", "c"), ("pn", None)]
+    buyers = [(f"t{i}", rng.choice([None, *(f"s{k}" for k in range(12))]), None) for i in range(60)]
+    purchases = [(f"o{i}", rng.choice([None, *(f"t{k}" for k in range(60))]), rng.choice([None, *(day + dt.timedelta(days=k) for k in range(9))]), "x")
+                 for i in range(90)]
+    lines = [(f"o{rng.randint(0, 95)}", 1, rng.choice(["pa", "pa", "pb", "pc", "pn", "px", None]), "s", 1.0, 1.0) for _ in range(150)]
+    category = dict(products)
+    history = {}
+    for trx, subscriber, _ in buyers:
+        for order, by, at, _ in purchases:
+            for line in lines:
+                if subscriber and by == trx and at and line[0] == order and category.get(line[2]):
+                    history.setdefault(subscriber, set()).add((at, category[line[2]]))
+
+    def follows(bought: set, sequence: tuple) -> bool:
+        last = dt.datetime.min
+        for wanted in sequence:
+            last = min((at for at, name in bought if name == wanted and at > last), default=None)
+            if last is None:
+                return False
+        return True
+
+    def count(sequence: tuple) -> int:
+        return sum(follows(bought, sequence) for bought in history.values())
+
+    for share in (0.005, 0.3):
+        expected, level = {}, [(name,) for name in "abc"]
+        while level:
+            level = [(*s, name) for s in level for name in "abc" if count((*s, name)) >= max(2, share * len(history))]
+            expected |= {s: (len(s), count(s), count(s) / count(s[:-1])) for s in level}
+        tables = [spark.createDataFrame(rows * 2, schema) for rows, schema in ((buyers, BUYERS), (purchases, PURCHASES), (lines, ORDER_LINES))]
+        got = category_purchase_sequences(*tables, spark.createDataFrame(products, PRODUCTS), share=share).collect()
+        assert {tuple(r.categories): (r.length, r.customers, r.next_share) for r in got} == expected and len(expected) > 5
+    assert category_purchase_sequences(*(t.limit(0) for t in tables), spark.createDataFrame(products, PRODUCTS)).count() == 0

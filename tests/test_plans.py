@@ -20,7 +20,8 @@ PYTHON_BY_DESIGN = {
     "buyer_country_cleanup": "accents, on distinct spellings only",
 }
 EAGER = {"rating_prediction_model", "movie_recommendations", "similar_movies", "customer_value_scores", "ratings_drop_merge",
-         "category_revenue_forecast", "rater_taste_segments", "movie_average_before_rating"}
+         "category_revenue_forecast", "rater_taste_segments", "movie_average_before_rating",
+         "category_purchase_sequences"}
 
 
 def _plan(df) -> str:
