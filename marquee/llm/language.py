@@ -115,7 +115,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", te
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).filter(
         "label is not null and length(text) > 0")
-    counts = {label: n for label, n in rows.groupBy("label").count().collect()}
+    counts = {label: n for label, n in rows.groupBy("label").agg(F.approx_count_distinct(F.xxhash64("text"))).collect()}
     if not counts:
         return None
     share = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, min(1.0, texts_per_label / n))))
@@ -137,8 +137,10 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
     A text that is null or has no letter is ``und`` with score 0, as are all without a
     model. Other columns stay; those named like the new ones are replaced.
     """
+    lettered = "lettered" + "_" * max(map(len, docs.columns))  # longer than any other column's name
+
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        letters = batch.column("_letters").to_numpy(zero_copy_only=False)
+        letters = batch.column(lettered).to_numpy(zero_copy_only=False)
         names, scores = np.full(len(letters), "und", object), np.zeros(len(letters))
         if model and letters.any():
             windows, lengths, first = _windows(batch.column(text_col).filter(pa.array(letters)))
@@ -148,6 +150,6 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
             scores[letters] = chances.max(axis=1)
         return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 
-    lettered = docs.withColumn("_letters", F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
-    return map_texts(lettered, text_col, compute, "lang_pred string, score double", drop=[text_col, "_letters"],
-                     limit=1 << 20)
+    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    return map_texts(docs.withColumn(lettered, has_letter), text_col, compute, "lang_pred string, score double",
+                     drop=[text_col, lettered], limit=1 << 20)

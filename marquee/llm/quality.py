@@ -107,17 +107,19 @@ def train(features: Sequence[np.ndarray], values: Sequence[np.ndarray], labels:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", metadata: Sequence[str] = (),
-        most_texts: int = 12_000) -> QualityModel | None:
-    """Learn from about ``most_texts`` labelled texts (0 or 1), drawn by a hash of the text.
+        most_texts: int = 12_000, most_chars: int = 100_000_000) -> QualityModel | None:
+    """Learn from about ``most_texts`` different labelled texts (0 or 1), drawn by a hash of the text.
 
-    Rows without a label are left out. None if no row is left.
+    If texts are so long that these would exceed ``most_chars`` altogether, fewer are
+    drawn. Rows without a label are left out. None if no row is left.
     """
     rows = (labelled.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"), *metadata)
             .filter("label is not null"))
-    count = rows.count()
-    if not count:
+    different, mean = rows.agg(F.approx_count_distinct(F.xxhash64("text")), F.avg(F.length("text"))).first()
+    if not different:
         return None
-    sample = rows.filter(F.expr("pmod(xxhash64(text), 1000000)") < 1_000_000 * min(1.0, most_texts / count))
+    share = min(most_texts, most_chars / max(mean, 1.0)) / different
+    sample = rows.filter(F.expr("pmod(xxhash64(text), 1000000)") < 1_000_000 * share)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         features, values, offsets = _features(batch, "text", metadata)
