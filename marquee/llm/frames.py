@@ -33,6 +33,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_in_parts(rows: DataFrame, one: DataFrame, key: str, by: str, parts: int = 64) -> DataFrame:
+    """Join ``rows`` with a side that has one row for each key, where a key may hold a large share of the rows.
+
+    The rows of a key are dealt into parts by another column, and the one row is copied only
+    to the parts that the key has. ``rows`` is read twice, so it should be a written table.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts)))
+    places = dealt.select(key, "_part").distinct().join(one, key)
+    return dealt.join(places, [key, "_part"]).drop("_part")
+
+
 def blocks(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``limit`` bytes in ``column``; a longer row stands alone."""
     values = batch.column(column)

@@ -14,7 +14,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import ASCII_SPACE, ascii_lower, saved
+from marquee.llm.frames import ASCII_SPACE, ascii_lower, join_in_parts, saved
 
 
 class LineRuns:
@@ -78,7 +78,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                   .filter("line is not null"), "lines")
     often = (lines.groupBy("line").agg(F.countDistinct("document").alias("documents"))
              .filter(F.col("documents") >= min_docs).select("line"))
-    shared = saved(lines.join(often, "line"), "shared")
+    shared = saved(join_in_parts(lines, often, "line", "document"), "shared")
 
     shares = [k / batches for k in range(1, batches)]
     cuts = sorted(set(shared.agg(F.percentile_approx("id", shares)).first()[0] or []), reverse=True)
@@ -91,7 +91,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             inside = inside | F.col("id").isNull()
         kept.add(kept.unseen(shared.filter(inside).groupBy("line").agg(F.max("id").alias("id"))))
     stays = functools.reduce(DataFrame.union, kept.runs()).select("line", F.col("id").alias("kept_id"))
-    drops = (shared.join(stays, "line").filter(~F.col("id").eqNullSafe(F.col("kept_id")))
+    drops = (join_in_parts(shared, stays, "line", "document").filter(~F.col("id").eqNullSafe(F.col("kept_id")))
              .groupBy("document").agg(F.sort_array(F.collect_set("position")).alias("dropped")))
 
     others = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in (text_col.lower(), "n_lines", "n_dropped")]
