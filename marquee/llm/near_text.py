@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.frames import map_texts, saved
+from marquee.llm.frames import join_in_parts, map_texts, saved
 from marquee.llm.shingles import shingle_sets
 
 SKETCH = 48
@@ -99,7 +99,7 @@ def _missing_links(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         .filter("all > most")
         .select("centre", "main", F.ceil(F.col("all") / _BLOCK).alias("wide"),
                 F.ceil((F.col("all") - F.col("most")) / _BLOCK).alias("high")))
-    placed = crowd.join(crowds, "centre").withColumn("deal", F.xxhash64("class", "centre"))
+    placed = join_in_parts(crowd, crowds, "centre", "class").withColumn("deal", F.xxhash64("class", "centre"))
     every = placed.select("centre", "class", "part", F.lit(False).alias("outside"), F.expr("pmod(deal, wide)").alias("x"),
                           F.explode(F.expr("sequence(0L, high - 1)")).alias("y"))
     outside = placed.filter("part <> main").select(
@@ -186,9 +186,9 @@ def _grouped(docs: DataFrame, words: int, percent: int, sketch: int) -> DataFram
             .select(F.col("centre.class").alias("a"), F.col("class").alias("b")).filter("a <> b").distinct())
     links = saved(_confirmed(star, sets, percent, sketch), "links")
     groups = connected_components(links)
-    crowd = (met.select("class", F.col("centres")[0]["class"].alias("centre")).distinct()
-             .join(groups, F.col("class") == F.col("node"), "left")
-             .select("centre", "class", F.coalesce("component", "class").alias("part")))
+    crowd = saved(met.select("class", F.col("centres")[0]["class"].alias("centre")).distinct()
+                  .join(groups, F.col("class") == F.col("node"), "left")
+                  .select("centre", "class", F.coalesce("component", "class").alias("part")), "crowds")
     groups = connected_components(links.union(saved(_missing_links(crowd, sets, percent), "links")))
 
     first_row = F.min_by("row", F.struct(F.col("id").isNull(), "id", "row"))
