@@ -29,7 +29,7 @@ from marquee.llm.frames import blocks, map_texts, saved
 from marquee.llm.shingles import distinct, mix, text_bytes, word_hashes
 
 _GRAM = 8  # words of an anchor
-_SHARD = 10_000  # windows, and pieces, that a shard holds on average
+_SHARD = 1000  # windows, and pieces, that a shard holds on average
 _PARTS = 64  # of a group of equal texts
 _AS_IS = np.arange(256, dtype=np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C15)

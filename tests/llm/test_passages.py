@@ -47,7 +47,7 @@ def made_up(rng: random.Random) -> list[tuple]:
     return list(zip(order, texts)) + [(None, " ".join(base)), (None, " ".join(shared[4])), (order[-1], " ".join(base)), (order[8], " ".join(base[:90]))]
 
 
-@pytest.mark.parametrize("window, shard", [(50, 10_000), (50, 20), (12, 300)])
+@pytest.mark.parametrize("window, shard", [(50, 1000), (50, 20), (12, 300)])
 def test_words_are_removed_as_by_comparing_all_windows(spark, monkeypatch, window, shard):
     monkeypatch.setattr(passages, "_SHARD", shard)
     rows = made_up(random.Random(window))
