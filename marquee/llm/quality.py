@@ -115,11 +115,20 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
     """
     rows = (labelled.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"), *metadata)
             .filter("label is not null"))
-    different, mean = rows.agg(F.approx_count_distinct(F.xxhash64("text")), F.avg(F.length("text"))).first()
-    if not different:
+    count = rows.count()
+    if not count:
         return None
-    share = min(most_texts, most_chars / max(mean, 1.0)) / different
-    sample = rows.filter(F.expr("pmod(xxhash64(text), 1000000)") < 1_000_000 * share)
+
+    def drawn(share: float) -> DataFrame:  # a filter on the text alone, so that no other text is shuffled
+        return rows.filter(F.expr("pmod(xxhash64(text), 1000000)") < 1_000_000 * share)
+
+    share = min(1.0, most_texts / count)
+    while True:
+        different, chars = drawn(share).select(F.xxhash64("text"), F.length("text").alias("n")).distinct().agg(F.count("n"), F.sum("n")).first()
+        if different >= most_texts / 5 or share >= 1:
+            break
+        share = min(1.0, 4 * share)  # many rows repeat the same texts
+    sample = drawn(share * min(1.0, most_chars / max(chars or 0, 1)))
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         features, values, offsets = _features(batch, "text", metadata)
