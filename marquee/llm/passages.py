@@ -136,9 +136,9 @@ def _located(phrases: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
     def stream(compiled: pa.Table, read: pa.Table) -> pa.Table:
         codes: dict[bytes, int] = {}
         automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for first, words, windows, confirmed in zip(*(compiled.column(c).to_pylist() for c in ("id", "words", "windows", "confirmed"))):
+        for first, words, confirmed in zip(*(compiled.column(c).to_pylist() for c in ("id", "words", "confirmed"))):
             coded = tuple(codes.setdefault(word, len(codes) + 1) for word in words.split())
-            for at in np.flatnonzero(np.isin(windows, confirmed)).tolist():
+            for at in confirmed:
                 automaton.add_word(coded[at:at + window], first)
         found = []
         if codes and read.num_rows:
@@ -159,7 +159,7 @@ def _located(phrases: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
 
     schema = T.StructType([pieces.schema["id"], pieces.schema["key"], *T.StructType.fromDDL("start long, stop long")])
     place = ("shard", "x", "y")
-    return (phrases.select(*place, "id", "words", "windows", "confirmed").groupBy(*place)
+    return (phrases.select(*place, "id", "words", "confirmed").groupBy(*place)
             .cogroup(pieces.select(*place, "id", "key", "start", "words").groupBy(*place)).applyInArrow(stream, schema))
 
 
@@ -190,10 +190,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     pieces = saved(_pieces(source.join(asked.hint("shuffle_hash"), ["id", "key"]), window)
                    .withColumn("piece", F.xxhash64("id", "key", "start")), "pieces")
 
-    confirmed = (pieces.select("id", "piece", F.explode("windows").alias("window")).groupBy("window")
-                 .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("piece", "id").alias("piece"))
-                 .filter("first < last").groupBy("piece").agg(F.collect_list("window").alias("confirmed")))
-    phrases = saved(pieces.join(confirmed, "piece"), "phrases")
+    # Of equally small ids both min_by take the same row, so place and piece belong together.
+    confirmed = (pieces.select("id", "piece", F.posexplode("windows").alias("at", "window")).groupBy("window")
+                 .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("piece", "id").alias("piece"),
+                      F.min_by("at", "id").alias("at"))
+                 .filter("first < last").groupBy("piece").agg(F.collect_list("at").alias("confirmed")))
+    phrases = saved(pieces.select("piece", "id", "anchor", "words").join(confirmed, "piece"), "phrases")
     spans = _located(phrases, pieces, window).select("id", "key", F.struct("start", "stop").alias("span"))
     copies = led.filter("id > lead").select("id", "key", F.expr("named_struct('start', 0L, 'stop', 9223372036854775807L)").alias("span"))
     marks = saved(spans.union(copies).groupBy("id", "key").agg(F.collect_set("span").alias("spans")), "spans")
