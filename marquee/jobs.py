@@ -8,16 +8,18 @@ chooses the action (show, write, collect a small result).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.plans import approx as a
 from marquee.plans import commerce as c
 from marquee.plans import customers as cus
+from marquee.plans import drops
 from marquee.plans import models as m
 from marquee.plans import quality as q
 from marquee.plans import ratings as r
 from marquee.plans import reports as rep
 from marquee.plans import similarity as sim
-from marquee.plans.current_ratings import merge_all_drops
+from marquee.plans.current_ratings import drop_name, merge_all_drops
 from marquee.plans.forecast import category_revenue_forecast as forecast
 from marquee.plans.segments import genre_profiles, segments
 from marquee.sources import raw_text as raw
@@ -37,6 +39,11 @@ def top_rated_movie(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.top_rated_movie(t.ratings, t.movies)
 
 
+def merged_film_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return r.merged_film_stats(t.ratings, t.movies)
+
+
 def genre_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return r.genre_rating_stats(t.ratings, t.movies)
@@ -511,3 +518,24 @@ def rater_taste_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 def ratings_drop_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Take in every drop of the raw lines one after another, in a new table of current ratings."""
     return merge_all_drops(spark, Tables(spark, base_dir).raw_lines, new_run_dir(spark, "current-ratings")).ratings.read()
+
+
+def drop_list_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the next drop changes in the movie and user lists, recorded under its name in a new history."""
+    t = Tables(spark, base_dir)
+    changes = drops.list_changes(t.raw_lines, t.later_lines)
+    history = drops.change_history(spark, new_run_dir(spark, "list-changes"))
+    history.merge(changes.withColumn("drop_name", F.lit(t.later_lines.agg(F.max(drop_name())).first()[0])))
+    return history.read().select(*changes.columns)
+
+
+def next_drop_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load a drop, take in the next one, and write all text reports over both."""
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "drops")
+    loaded = drops.LoadedDrops(spark, f"{run}/tables")
+    for number, lines in enumerate((t.raw_lines, t.later_lines)):
+        loaded.merge_drop(lines, number)
+    shop = {name: getattr(t, name) for name in ("purchases", "buyers", "order_lines", "reviews")}
+    tables = {name: materialize(df, f"{run}/current/{name}") for name, df in loaded.read().items()}
+    return drops.write_reports(drops.all_reports(tables | shop), f"{run}/reports")

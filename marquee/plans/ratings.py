@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from marquee.functions.expressions import AGE_LABELS, age_group, epoch_month, epoch_year, genre_tokens
 from marquee.operators.aggregate import (mean_count_by, mean_from_sums, one_row_per_key, pivot_mean,
                                          pivot_mean_from_sums, sum_count_by)
+from marquee.operators.components import smallest_reachable
 from marquee.operators.filters import min_support
 from marquee.operators.joins import attach_labels, join_chain, join_dimension
 from marquee.operators.ordering import arg_max, top_k_per_group
+from marquee.sources.storage import materialize, new_run_dir
 
 AGE_COLUMNS = ("avg_0_18", "avg_18_35", "avg_35_50", "avg_50_plus")
 GENDERS = {"male": "M", "female": "F"}
@@ -172,6 +174,17 @@ def movie_rating_trend(ratings: DataFrame) -> DataFrame:
             .orderBy("movie_id", "year"))
 
 
+def merged_film_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each movie id with the ratings of its whole film: of all ids that share a title with it,
+    directly or through others. Each ratings row of a listed movie counts once."""
+    films = materialize(smallest_reachable(movies, "movie_id", "title").withColumnRenamed("smallest", "film_id"),
+                        new_run_dir(movies.sparkSession, "films"))
+    rated = films.join(sum_count_by(ratings, "movie_id"), "movie_id", "left").groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("film_ids"), F.coalesce(F.sum("value_count"), F.lit(0)).alias("total_ratings"),
+        (F.sum("value_sum") / F.sum("value_count")).alias("avg_rating"))
+    return films.join(rated, "film_id").select("movie_id", "film_id", "film_ids", "total_ratings", "avg_rating")
+
+
 # ---------------------------------------------------------------- per genre
 
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -209,3 +209,11 @@ SELECT movie_id, year, total_ratings, avg_rating,
        avg_rating - lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY year) AS change
 FROM y
 """
+
+MERGED_FILM_STATS = """
+WITH RECURSIVE linked AS (SELECT DISTINCT a.movie_id, b.movie_id AS other FROM movies a JOIN movies b USING (title)),
+reach(movie_id, other) AS (SELECT * FROM linked UNION SELECT r.movie_id, l.other FROM reach r JOIN linked l ON l.movie_id = r.other),
+films AS (SELECT movie_id, min(other) AS film_id, count(*) AS film_ids FROM reach GROUP BY movie_id),
+rated AS (SELECT film_id, count(*) AS n, avg(rating) AS mean FROM ratings JOIN films USING (movie_id) GROUP BY film_id)
+SELECT movie_id, film_id, film_ids, coalesce(n, 0) AS total_ratings, mean AS avg_rating FROM films LEFT JOIN rated USING (film_id)
+"""

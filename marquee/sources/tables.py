@@ -82,6 +82,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "users": USERS,
     "occupations": OCCUPATIONS,
     "raw_lines": RAW_LINES,
+    "later_lines": RAW_LINES,
     "buyers": BUYERS,
     "purchases": PURCHASES,
     "order_lines": ORDER_LINES,

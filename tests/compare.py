@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["ratings", "movies", "users", "occupations", "raw_lines", "buyers", "purchases",
+TABLES = ["ratings", "movies", "users", "occupations", "raw_lines", "later_lines", "buyers", "purchases",
           "order_lines", "products", "reviews"]
 
 

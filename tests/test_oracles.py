@@ -7,13 +7,13 @@ import os
 import pytest
 
 from marquee import jobs
-from marquee.plans import (commerce_sql, current_ratings_sql, customers_sql, quality_sql, ratings_sql, reports_sql,
-                           similarity_sql)
+from marquee.plans import (commerce_sql, current_ratings_sql, customers_sql, drops_sql, quality_sql, ratings_sql,
+                           reports_sql, similarity_sql)
 from marquee.sources import raw_text_sql
 
 from .compare import assert_same_rows, duck, run_sql
 
-CASES = {name.lower(): sql for mod in (ratings_sql, commerce_sql, current_ratings_sql, customers_sql, quality_sql, reports_sql, raw_text_sql, similarity_sql)
+CASES = {name.lower(): sql for mod in (ratings_sql, commerce_sql, current_ratings_sql, customers_sql, drops_sql, quality_sql, reports_sql, raw_text_sql, similarity_sql)
          for name, sql in vars(mod).items() if name.isupper() and not name.startswith("_") and isinstance(sql, str)}
 
 

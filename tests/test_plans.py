@@ -21,7 +21,7 @@ PYTHON_BY_DESIGN = {
 }
 EAGER = {"rating_prediction_model", "movie_recommendations", "similar_movies", "customer_value_scores", "ratings_drop_merge",
          "category_revenue_forecast", "rater_taste_segments", "movie_average_before_rating",
-         "category_purchase_sequences"}
+         "category_purchase_sequences", "merged_film_stats", "drop_list_changes", "next_drop_reports"}
 
 
 def _plan(df) -> str:
