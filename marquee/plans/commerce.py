@@ -24,7 +24,7 @@ from marquee.operators.aggregate import count_by, dense_histogram, distinct_coun
 from marquee.operators.combine import combine_rows
 from marquee.operators.cooccurrence import pair_counts
 from marquee.operators.filters import drop_invalid, filter_year
-from marquee.operators.joins import join_chain, join_dimension
+from marquee.operators.joins import join_chain, join_dimension, join_hot_key
 from marquee.operators.ordering import top_k, top_k_per_group
 
 TS = "order_purchase_timestamp"
@@ -147,11 +147,14 @@ def orders_without_lines(purchases: DataFrame, order_lines: DataFrame) -> DataFr
 
 
 def orphan_order_lines(order_lines: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines whose order or product is unknown, with flags saying which."""
+    """Order lines whose order or product is unknown, with flags saying which.
+
+    A product with very many lines is spread over several tasks.
+    """
     known_orders = purchases.select("order_id").distinct().withColumn("_order_known", F.lit(True))
     known_products = products.select("product_id").distinct().withColumn("_product_known", F.lit(True))
-    flagged = (order_lines.join(known_orders, "order_id", "left")
-               .join(known_products, "product_id", "left")
+    flagged = order_lines.join(known_orders, "order_id", "left")
+    flagged = (join_hot_key(flagged, known_products, "product_id", ["order_id", "order_item_id"], "left")
                .withColumn("missing_order", F.col("_order_known").isNull())
                .withColumn("missing_product", F.col("_product_known").isNull()))
     return (flagged.filter(F.col("missing_order") | F.col("missing_product"))

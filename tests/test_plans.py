@@ -73,13 +73,14 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, base):
     assert plan.count("HashAggregate") >= 2  # partial before the exchange, final after
 
 
-@pytest.mark.parametrize("name", ["orphan_ratings", "rating_fact_table"])
-def test_a_hot_movie_is_salted(spark, base, name):
+@pytest.mark.parametrize("name", ["orphan_ratings", "rating_fact_table", "orphan_order_lines"])
+def test_a_hot_movie_or_product_is_salted(spark, base, name):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         plan = _plan(getattr(jobs, name)(spark, base))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    exchanges = [line for line in plan.splitlines() if "hashpartitioning(movie_id" in line and "_salt" in line]
+    key = "product_id" if name == "orphan_order_lines" else "movie_id"
+    exchanges = [line for line in plan.splitlines() if f"hashpartitioning({key}" in line and "_salt" in line]
     assert len(exchanges) == 2  # both sides are shuffled on the salted key
