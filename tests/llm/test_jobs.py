@@ -92,3 +92,20 @@ def test_quality_scores_match_the_sum_over_all_pairs():
         mine = range(offsets[k], offsets[k + 1])
         pairs = sum(values[i] * values[j] * (model.weights[features[i], 1:] @ model.weights[features[j], 1:]) for i in mine for j in mine if i < j)
         assert found == pytest.approx(0.3 + sum(values[i] * model.weights[features[i], 0] for i in mine) + pairs)
+
+
+def test_stages_on_odd_rows_and_empty_tables(spark, folder):
+    text = " ".join(GOOD * 5)
+    rows = [(1, None, None, None, None), (2, "", "aa", "web", 0), (3, text, "aa", "web", 5), (3, text, "aa", "web", 5),
+            (None, text, None, None, None), (None, None, None, None, None), (4, f"{text} password=abcdefghijklmnop", "aa", "web", None)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES:
+        kept[name] = stage(spark, spark.createDataFrame(rows, schema), folder)
+        assert stage(spark, spark.createDataFrame([], schema), folder).count() == 0
+    kept = {name: sorted(((r.doc_id, r.text) for r in df.collect()), key=repr) if "text" in df.columns else df.collect() for name, df in kept.items()}
+    assert {3, None} <= {i for i, _ in kept["quality classifier"]} and kept["quality classifier"].count((3, text)) == 2
+    assert len(kept["line dedup"]) == len(kept["secret scans"]) == 7
+    assert sorted(i or 0 for i, _ in kept["near dedup"]) == [0, 1, 2, 3]
+    assert (1, None) in kept["secret scans"] and (1, "") in kept["line dedup"]
+    assert sum(r.length for r in kept["best-fit packing"]) > 7
