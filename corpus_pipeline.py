@@ -2,7 +2,8 @@
 
 The stages run in the order of ``STAGES``. Each takes (spark, docs, base_dir), where docs
 is what the stage before it kept, and returns a DataFrame that is written as Parquet and
-read again for the next stage. All but the last return the columns of documents.
+read again for the next stage. All but the last return the columns of documents. An empty
+table passes through all stages.
 """
 
 from __future__ import annotations
@@ -21,29 +22,42 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose chance of being labelled good is 0.3 or more."""
+    """Documents whose chance of being labelled good is 0.3 or more.
+
+    A null text counts as empty, and repeated rows get the same score. Without a labelled
+    document there is no model, and all stay.
+    """
     labelled = docs.join(table(spark, base_dir, "labels").select("doc_id", "quality"), "doc_id")
     scored = quality.score(docs, quality.fit(labelled, metadata=["n_chars"]), keep_text=True)
     return scored.filter("score >= 0.3").select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the long lines that a later document has too, if five or more have them."""
+    """Documents without the long lines that a later document has too, if five or more have them.
+
+    A null text comes back empty. Repeated rows count as one document and all stay.
+    """
     return _like(docs, lines.drop_shared_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group that shares most runs of five words."""
+    """One document of each group that shares most runs of five words.
+
+    Texts without words are alike to none and stay, once for each id. Of repeated rows one stays.
+    """
     return near_text.keep_one_of_each(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with credentials replaced by their kind in brackets."""
+    """Documents with credentials replaced by their kind in brackets; a null text stays null."""
     return _like(docs, secrets.scan(docs, redacted=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Training sequences of at most 4096 tokens, as unsigned 16-bit ids, with the ids of their documents."""
+    """Training sequences of at most 4096 tokens, as unsigned 16-bit ids, with the ids of their documents.
+
+    A null or empty text is an end mark alone. Repeated rows are packed each.
+    """
     return packing.sequences(*packing.pack_documents(
         docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"), id_bytes=2))
 
