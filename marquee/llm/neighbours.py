@@ -10,6 +10,8 @@ makes the search exact; a larger one saves visits at the price of some neighbour
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -73,38 +75,57 @@ def _distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * cosines))
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Cut batches where the length of the vectors or ``asks`` changes."""
+    for batch in batches:
+        lengths, asks = batch.column("length").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((np.diff(lengths) != 0) | (asks[1:] != asks[:-1])) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(lengths)]):
+            if start < end:
+                yield int(lengths[start]), bool(asks[start]), batch.slice(start, end - start)
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, factor: float = 1.0,
-                       id_col: str = "vec_id", vector_col: str = "embedding", shard_rows: int = 20_000,
-                       query_rows: int = 2_000) -> DataFrame:
+                       id_col: str = "vec_id", vector_col: str = "embedding", shard_rows: int = 20_000) -> DataFrame:
     """The ``count`` nearest other rows of each row for which ``is_query`` holds.
 
     Returns (query_id, rank, the id column, score): rank from 1, score the cosine in double
     precision, equal scores by smaller id. Rows are dealt into shards of about
-    ``shard_rows`` and queries into blocks of about ``query_rows``; each shard's tree
-    answers each block in a task of its own. Only vectors of one length are neighbours, so
-    each length has its own trees. Vectors without a direction and rows without an id take
-    no part. Rows that share an id are never each other's neighbours.
+    ``shard_rows``, each the work of one task. It holds its shard's vectors as a tree, through
+    which the queries stream in batches, so its memory does not depend on their number. Larger
+    shards need more memory and fewer copies of the queries. Only vectors of one length are
+    neighbours, so each length has its own trees. Vectors without a direction and rows without
+    an id take no part. Rows that share an id are never each other's neighbours.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("asks")).filter(F.col("id").isNotNull() & usable(F.col("vector")))
-    sizes = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    shards, blocks = max(1, -(-sizes[0] // shard_rows)), max(1, -(-sizes[1] // query_rows))
-    dealt = F.xxhash64("id")
-    every = rows.select("id", "vector", F.lit(False).alias("asks"), F.pmod(dealt, F.lit(shards)).alias("shard"),
-                        F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"))
-    queries = rows.filter("asks").select("id", "vector", "asks", F.explode(
-        F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"), F.pmod(dealt, F.lit(blocks)).alias("block"))
-
-    def search(table: pa.Table) -> pa.Table:
-        asks, ids = table.column("asks").to_numpy(), table.column("id").to_numpy()
-        units = unit_rows(table.column("vector"))
-        own = ids[asks]
-        found, scores = VantagePointTree(units[~asks], ids[~asks]).nearest(units[asks], own, count, factor)
-        real = scores > -np.inf
-        return pa.table({"query_id": np.repeat(own, real.sum(axis=1)), "id": found[real], "score": scores[real]})
-
-    found = (every.union(queries).groupBy("shard", "block", F.size("vector").alias("length"))
-             .applyInArrow(search, "query_id long, id long, score double"))
+    shards = max(1, -(-rows.count() // shard_rows))
+    every = rows.select("id", "vector", F.lit(False).alias("asks"),
+                        F.pmod(F.xxhash64("id", "vector"), F.lit(shards)).cast("int").alias("shard"))
+    queries = rows.filter("asks").select("id", "vector", "asks", F.explode(F.expr(f"sequence(0, {shards - 1})")).alias("shard"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a length's vectors come before its queries
+        current, stored, tree = None, [], None
+        for length, asks, run in _runs(batches):
+            if length != current:
+                current, stored, tree = length, [], None
+            if not asks:
+                stored.append(run)
+                continue
+            if stored:
+                table = pa.Table.from_batches(stored)
+                tree = VantagePointTree(unit_rows(table.column("vector")), table.column("id").to_numpy())
+                stored = []
+            if tree is not None:
+                own = run.column("id").to_numpy()
+                found, scores = tree.nearest(unit_rows(run.column("vector")), own, count, factor)
+                real = scores > -np.inf
+                yield pa.RecordBatch.from_pydict({"query_id": np.repeat(own, real.sum(axis=1)), "id": found[real],
+                                                  "score": scores[real]})
+
+    found = (every.union(queries).withColumn("length", F.size("vector")).repartitionById(shards, "shard")
+             .sortWithinPartitions("length", "asks").mapInArrow(search, "query_id long, id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

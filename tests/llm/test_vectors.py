@@ -50,7 +50,7 @@ def test_groups_and_links_match_all_pairs(request, name, odd):
 def test_exact_search_matches_all_pairs(table):
     docs, rows = table
     units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-    got = neighbours.nearest_neighbours(docs, F.col("vec_id") % 20 == 0, shard_rows=300, query_rows=10).collect()
+    got = neighbours.nearest_neighbours(docs, F.col("vec_id") % 20 == 0, shard_rows=150).collect()
     for query in range(0, len(rows), 20):
         scores = np.round(units @ units[query], 12)
         scores[query] = -2
