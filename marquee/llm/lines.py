@@ -5,22 +5,58 @@ taken in batches, latest ids first. A batch's lines are merged against the runs;
 that no run holds are new, stay in the latest document of the batch, and are written as
 a run of their own. Whenever enough runs of one level have gathered, they are merged
 into one run of the next level, so there are few runs to look into.
+
+Runs are bucketed by line, and each bucket is one sorted file. A lookup shuffles and
+sorts the lines of the batch only, whatever the size of the runs.
 """
 
 from __future__ import annotations
 
 import functools
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.frames import ASCII_SPACE, ascii_lower, join_in_parts, saved
+from marquee.sources.storage import new_run_dir
+
+# Spark relies on the order of buckets that are one sorted file each. It takes a union of
+# bucketed tables for bucketed, too, but then reads it otherwise, so that is off.
+_BY_BUCKET = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true", "spark.sql.unionOutputPartitioning": "false"}
+
+
+@contextmanager
+def _by_bucket(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _BY_BUCKET}
+    try:
+        for key, value in _BY_BUCKET.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _sorted_run(lines: DataFrame) -> DataFrame:
+    """Write rows to shared storage, bucketed by line, each bucket as one sorted file."""
+    spark = lines.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"line_run_{uuid.uuid4().hex}"
+    with _by_bucket(spark):
+        (lines.repartition(buckets, "line").write.format("parquet").bucketBy(buckets, "line").sortBy("line")
+         .option("path", new_run_dir(spark, "run")).saveAsTable(name))
+    run = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name goes: files under a given path stay
+    return run
 
 
 class LineRuns:
     """Rows (line, id) in sorted runs by level; ``fanout`` runs of a level make one of the next."""
 
-    def __init__(self, fanout: int = 4):
+    def __init__(self, fanout: int = 2):
         self.fanout = fanout
         self.levels: list[list[DataFrame]] = [[]]
 
@@ -29,20 +65,26 @@ class LineRuns:
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The rows whose line is in no run."""
-        return functools.reduce(lambda left, run: left.join(run.select("line"), "line", "left_anti"), self.runs(), lines)
+        return functools.reduce(lambda left, run: left.join(run.select("line").hint("merge"), "line", "left_anti"),
+                                self.runs(), lines)
 
     def add(self, lines: DataFrame) -> None:
         """Write rows with unseen lines as a new run, and compact the levels that are full."""
-        run = saved(lines.select("line", "id").sortWithinPartitions("line"), "run")
+        run = _sorted_run(lines.select("line", "id"))
         for depth, level in enumerate(self.levels):
             level.append(run)
             if len(level) < self.fanout:
                 return
-            run = saved(functools.reduce(DataFrame.union, level).repartition("line").sortWithinPartitions("line"), "run")
+            run = _sorted_run(functools.reduce(DataFrame.union, level))
             level.clear()
             if depth + 1 == len(self.levels):
                 self.levels.append([])
 
+    def merged(self) -> DataFrame:
+        """All rows, as one run."""
+        runs = self.runs()
+        return runs[0] if len(runs) == 1 else _sorted_run(functools.reduce(DataFrame.union, runs))
+
 
 def _line_hashes(text: Column, min_chars: int) -> Column:
     keys = F.transform(F.split(ascii_lower(text), "\n"), lambda line: F.btrim(line, F.lit(ASCII_SPACE)))
@@ -57,7 +99,7 @@ def _without(lines: Column, dropped: Column) -> Column:
 
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40,
-                      min_docs: int = 5, batches: int = 4) -> DataFrame:
+                      min_docs: int = 5, batches: int = 4, batch_lines: int = 2_000_000_000) -> DataFrame:
     """Drop each line found in ``min_docs`` documents or more, except from the one with the largest id.
 
     Lines are compared without ASCII white space at their ends and with A-Z lower-cased;
@@ -70,6 +112,9 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     count as one document; rows that share an id but not the text are different
     documents, and all with the largest id keep the line. Lines and documents are told
     apart by 64-bit hashes.
+
+    There are at least ``batches`` batches, and more if one would have over ``batch_lines``
+    lines; the result does not depend on their number.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     document = F.xxhash64(F.col(id_col), text)
@@ -80,6 +125,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .filter(F.col("documents") >= min_docs).select("line"))
     shared = saved(join_in_parts(lines, often, "line", "document"), "shared")
 
+    batches = max(batches, -(-shared.count() // batch_lines))
     shares = [k / batches for k in range(1, batches)]
     cuts = sorted(set(shared.agg(F.percentile_approx("id", shares)).first()[0] or []), reverse=True)
     kept = LineRuns()
@@ -90,7 +136,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if low is None:
             inside = inside | F.col("id").isNull()
         kept.add(kept.unseen(shared.filter(inside).groupBy("line").agg(F.max("id").alias("id"))))
-    stays = functools.reduce(DataFrame.union, kept.runs()).select("line", F.col("id").alias("kept_id"))
+    stays = kept.merged().select("line", F.col("id").alias("kept_id"))
     drops = (join_in_parts(shared, stays, "line", "document").filter(~F.col("id").eqNullSafe(F.col("kept_id")))
              .groupBy("document").agg(F.sort_array(F.collect_set("position")).alias("dropped")))
 

@@ -47,10 +47,14 @@ def test_groups_and_links_match_all_pairs(request, name, odd):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 900 + odd))
 
 
-def test_exact_search_matches_all_pairs(table):
+@pytest.mark.parametrize("batch", ["7", "10000"])
+def test_exact_search_matches_all_pairs(spark, table, batch):
     docs, rows = table
     units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     got = neighbours.nearest_neighbours(docs, F.col("vec_id") % 20 == 0, shard_rows=150).collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
     for query in range(0, len(rows), 20):
         scores = np.round(units @ units[query], 12)
         scores[query] = -2
