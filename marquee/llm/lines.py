@@ -65,8 +65,11 @@ class LineRuns:
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The rows whose line is in no run."""
-        return functools.reduce(lambda left, run: left.join(run.select("line").hint("merge"), "line", "left_anti"),
-                                self.runs(), lines)
+        for run in self.runs():
+            # Spark may move an anti-join before an aggregation, and then all rows of a common line meet in one task
+            seen = run.select("line", F.lit(True).alias("seen")).hint("merge")
+            lines = lines.join(seen, "line", "left").filter("seen is null").drop("seen")
+        return lines
 
     def add(self, lines: DataFrame) -> None:
         """Write rows with unseen lines as a new run, and compact the levels that are full."""
