@@ -84,3 +84,10 @@ def test_a_hot_movie_or_product_is_salted(spark, base, name):
     key = "product_id" if name == "orphan_order_lines" else "movie_id"
     exchanges = [line for line in plan.splitlines() if f"hashpartitioning({key}" in line and "_salt" in line]
     assert len(exchanges) == 2  # both sides are shuffled on the salted key
+
+
+@pytest.mark.parametrize("name", ["orphan_ratings"])
+def test_copies_made_for_a_hot_key_are_never_broadcast(spark, base, name):
+    plan = _plan(getattr(jobs, name)(spark, base))  # tables so small that Spark would broadcast them
+    key = "product_id" if name == "orphan_order_lines" else "movie_id"
+    assert len([line for line in plan.splitlines() if f"hashpartitioning({key}" in line and "_salt" in line]) == 2
