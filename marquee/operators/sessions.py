@@ -21,10 +21,17 @@ An event may also last for a while; the next one then follows its end. Such an e
 lie inside one chunk, or be cut at the chunk's borders.
 
 The result equals one sorted pass over each key's whole timeline.
+
+:func:`merge_sessions` returns the sessions themselves instead of labelled events. It adds up
+each chunk's sessions before it looks across chunks, so events are shuffled once for this and
+never joined. Only the first and last session of a chunk can go on in another one: a key's
+sessions that have to be looked at together are two for each chunk at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,3 +74,29 @@ def sessionize(df: DataFrame, key: str, ts: str, gap: int, name: str = "session_
     labelled = local.join(carried, [key, "_chunk"])
     start = F.when(F.col("_local") == F.col("_first"), F.col("_first_final")).otherwise(F.col("_local"))
     return labelled.withColumn(name, start).drop("_chunk", "_local", "_first", "_first_final")
+
+
+def merge_sessions(events: DataFrame, key: str, start: str, end: str, gap: int, sums: Sequence[str] = (),
+                   sets: Sequence[str] = (), chunk: int = 30 * 86400) -> DataFrame:
+    """One row (key, session_start, session_end, sums, sets) for each session of ``events``.
+
+    ``sums`` are added up, and ``sets`` are arrays whose different values are kept. Each event
+    lasts from ``start`` to ``end``, both within one chunk. Events without a key or a time drop out.
+    """
+    def totals(last: str) -> list:
+        return [F.max(last).alias("session_end"), *(F.sum(c).cast("long").alias(c) for c in sums),
+                *(F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in sets)]
+
+    known = events.filter(F.col(key).isNotNull() & F.col(start).isNotNull())
+    local = _local_sessions(known.withColumn("_chunk", F.floor(F.col(start) / chunk)), key, start, end, gap)
+    runs = local.groupBy(key, "_chunk", "_local").agg(*totals(end))
+    within = Window.partitionBy(key, "_chunk")
+    inner = (F.col("_local") > F.min("_local").over(within)) & (F.col("_local") < F.max("_local").over(within))
+    runs = runs.withColumn("_inner", F.when(inner, F.col("_local")))
+    across = Window.partitionBy(key, "_inner").orderBy("_local")
+    before = F.max("session_end").over(across.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(before.isNull() | ((F.col("_local") - before) > gap), F.col("_local"))
+    runs = runs.withColumn("_opens", opens).withColumn(
+        "session_start", F.max("_opens").over(across.rowsBetween(Window.unboundedPreceding, 0)))
+    return (runs.groupBy(key, "_inner", "session_start").agg(*totals("session_end"))
+            .select(key, "session_start", "session_end", *sums, *sets))

@@ -14,7 +14,7 @@ from marquee.functions.expressions import epoch_year, is_half_star
 from marquee.operators.combine import combine_rows
 from marquee.operators.joins import join_hot_key
 from marquee.operators.running import totals_before
-from marquee.operators.sessions import sessionize
+from marquee.operators.sessions import merge_sessions
 from marquee.plans.ratings import movie_dimension, user_dimension
 
 LINE = ["user_id", "movie_id", "rating", "rated_at"]
@@ -88,12 +88,11 @@ def user_rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
     its count (combined on the map side), so a line repeated many times never
     reaches one task as raw rows; sessions depend only on the times.
     """
-    folded = ratings.groupBy("user_id", "movie_id", "rated_at").agg(F.count(F.lit(1)).alias("_n"))
-    labelled = sessionize(folded, "user_id", "rated_at", gap)
-    return (labelled.groupBy("user_id", "session_start").agg(
-        F.max("rated_at").alias("session_end"),
-        F.sum("_n").cast("long").alias("ratings"),
-        F.count_distinct("movie_id").alias("distinct_movies")))
+    folded = (ratings.groupBy("user_id", "movie_id", "rated_at").agg(F.count(F.lit(1)).alias("ratings"))
+              .withColumn("movies", F.array_compact(F.array("movie_id"))))
+    return (merge_sessions(folded, "user_id", "rated_at", "rated_at", gap, sums=["ratings"], sets=["movies"])
+            .select("user_id", "session_start", "session_end", "ratings",
+                    F.size("movies").cast("long").alias("distinct_movies")))
 
 
 def movie_average_before_rating(ratings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee.functions import expressions as X
 from marquee.operators.combine import combine_rows
 from marquee.operators.numbering import number_rows
-from marquee.operators.sessions import sessionize
+from marquee.operators.sessions import merge_sessions, sessionize
 
 
 def test_number_rows_is_consecutive_across_partitions(spark):
@@ -120,3 +120,17 @@ def test_union_shards_keeps_lines_present_in_both(spark):
     b = spark.createDataFrame([(4.0, 10, 1)], "rating double, movie_id long, user_id long")
     got = sorted(tuple(r) for r in union_shards(a, b).collect())
     assert got == [(1, 10, 4.0), (1, 10, 4.0), (2, 11, 3.0)]
+
+
+def test_merged_sessions_shuffle_events_once_and_equal_the_labelled_ones(spark, capsys):
+    # Two keys with events made up for the test; gaps of 1 to 9 and slices of 7 give every kind of border.
+    rows = [(k, t, [t % 3]) for k in (1, 2) for t in range(200) if (t * t + k) % 11 < 4] + [(None, 5, [1]), (1, None, [1])]
+    events = spark.createDataFrame(rows, "k long, t long, kinds array<long>").withColumn("n", F.lit(1))
+    for gap in (1, 3, 5, 9):
+        want = sessionize(events, "k", "t", gap, "s", chunk=7).groupBy("k", "s").agg(
+            F.max("t"), F.count("t"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("kinds")))))
+        got = merge_sessions(events, "k", "t", "t", gap, ["n"], ["kinds"], chunk=7)
+        assert sorted(map(tuple, got.withColumn("kinds", F.array_sort("kinds")).collect())) == sorted(map(tuple, want.collect()))
+    got.explain("formatted")
+    plan = [line for line in capsys.readouterr().out.splitlines() if line.startswith("(")]
+    assert sum("Scan ExistingRDD" in line for line in plan) == 1 and not any("Join" in line for line in plan)

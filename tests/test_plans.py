@@ -11,6 +11,7 @@ import os
 import pytest
 
 from marquee import jobs
+from marquee.plans import quality
 from marquee.sources.tables import Tables
 
 # Queries that run Python inside tasks on purpose (Arrow batches), and why.
@@ -91,3 +92,9 @@ def test_copies_made_for_a_hot_key_are_never_broadcast(spark, base, name):
     plan = _plan(getattr(jobs, name)(spark, base))  # tables so small that Spark would broadcast them
     key = "product_id" if name == "orphan_order_lines" else "movie_id"
     assert len([line for line in plan.splitlines() if f"hashpartitioning({key}" in line and "_salt" in line]) == 2
+
+
+def test_rating_sessions_read_the_ratings_once(spark):
+    ratings = spark.createDataFrame([(1, 2, 3.0, 4, 1)], "user_id long, movie_id long, rating double, rated_at long, shard int")
+    plan = _plan(quality.user_rating_sessions(ratings))
+    assert len([line for line in plan.splitlines() if line.startswith("(") and "Scan ExistingRDD" in line]) == 1
