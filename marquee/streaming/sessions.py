@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.sessions import sessionize
+from marquee.operators.sessions import merge_sessions
 from marquee.sources.merged import MergedTable
 
 _CHUNK = 30 * 86400  # a user's timeline is cut into slices, so that a busy user is spread over many tasks
@@ -27,9 +27,7 @@ def fold_sessions(parts: DataFrame, gap: int = 1800) -> DataFrame:
         F.least("session_end", (F.col("slice") + 1) * _CHUNK - 1).alias("to"),
         F.when(F.col("later") == 0, F.col("ratings")).otherwise(0).alias("ratings"),
         F.when(F.col("later") == 0, F.col("movies")).otherwise(F.array().cast("array<long>")).alias("movies"))
-    return (sessionize(cut, "user_id", "from", gap, chunk=_CHUNK, end="to").groupBy("user_id", "session_start")
-            .agg(F.max("to").alias("session_end"), F.sum("ratings").alias("ratings"),
-                 F.array_distinct(F.flatten(F.collect_list("movies"))).alias("movies")))
+    return merge_sessions(cut, "user_id", "from", "to", gap, sums=["ratings"], sets=["movies"], chunk=_CHUNK)
 
 
 def session_table(spark: SparkSession, path: str, gap: int = 1800) -> MergedTable:

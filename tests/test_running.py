@@ -62,3 +62,12 @@ def test_a_batch_that_comes_again_counts_once(spark, tmp_path):
         table.merge(rows, number=number)
     assert [tuple(r) for r in table.read().collect()] == [(1, 10, 20, 4, [5])]
     assert fold_sessions(rows.limit(0)).count() == 0
+
+
+def test_parts_of_sessions_are_read_once_to_join_them(spark, capsys):
+    parts = spark.createDataFrame([(1, 10, 20, 2, [7]), (1, 1000, 5_000_000, 3, [7, 8]), (1, 2_600_000, 2_600_100, 1, [9])],
+                                  "user_id long, session_start long, session_end long, ratings long, movies array<long>")
+    joined = fold_sessions(parts, gap=1800)
+    assert [(r.session_start, r.session_end, r.ratings, sorted(r.movies)) for r in joined.collect()] == [(10, 5_000_000, 6, [7, 8, 9])]
+    joined.explain("formatted")
+    assert sum(line.startswith("(") and "Scan ExistingRDD" in line for line in capsys.readouterr().out.splitlines()) == 1
